@@ -1,11 +1,12 @@
 """Consecutive surrogate keys without funnelling all rows through one task.
 
 ``row_number()`` over an unpartitioned window moves every row to a single task.
-Here the rows are range-partitioned by the order columns (a distributed sort),
-each partition counts its rows, and the running total of those per-partition
-counts (one small row per partition) gives every partition its first key.
-The sorted frame is checkpointed first so that the counts and the keys are
-taken from the very same partitioning even if a task is recomputed.
+Here rows are grouped into buckets that respect the key order (for a string
+key, its first few characters), each bucket counts its rows, the running total
+of those counts (one small row per bucket) gives every bucket its first key,
+and rows are numbered within their bucket.  Buckets of a unique string key cut
+to a fixed prefix hold a bounded number of rows, every step is deterministic,
+so a recomputed task produces the very same keys.
 """
 
 from __future__ import annotations
@@ -13,27 +14,29 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telcolake.session import reliable_checkpoint
 
-_LOW_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
+def key_bucket(key: str, chars: int) -> Column:
+    """Order-preserving bucket of a string key: its first ``chars`` characters."""
+    return F.substring(F.col(key), 1, chars)
 
 
-def consecutive_ids(df: DataFrame, order: list[Column], name: str, offset: int | Column = 0) -> DataFrame:
-    """Add ``name`` = offset + 1, 2, 3 ... in the given total order."""
-    tagged = (
-        df.orderBy(*order)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_pos", F.monotonically_increasing_id())
-    )
-    tagged = reliable_checkpoint(tagged)
-    sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
-    within = F.col("_pos") - F.shiftleft(F.col("_part").cast("long"), _LOW_BITS)
+def consecutive_ids(df: DataFrame, order: list[Column], bucket: list[Column], name: str,
+                    offset: int | Column = 0) -> DataFrame:
+    """Add ``name`` = offset + 1, 2, 3 ... in the given total order.
+
+    ``bucket`` must be a prefix of the order: sorting by bucket and then by
+    ``order`` must equal sorting by ``order`` alone.
+    """
+    bcols = [b.alias(f"_b{i}") for i, b in enumerate(bucket)]
+    bnames = [f"_b{i}" for i in range(len(bucket))]
+    tagged = df.select("*", *bcols)
+    sizes = tagged.groupBy(*bnames).agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*bnames, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(*bnames).orderBy(*order))
     off = offset if isinstance(offset, Column) else F.lit(offset)
-    # One row per partition: a bounded broadcast, whatever the size of the data.
     return (
-        tagged.join(F.broadcast(starts), "_part")
-        .withColumn(name, (off + F.col("_start") + within + 1).cast("long"))
-        .drop("_part", "_pos", "_start")
+        tagged.join(starts, bnames)
+        .withColumn(name, (off + F.col("_start") + within).cast("long"))
+        .drop(*bnames, "_start")
     )

@@ -20,7 +20,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from telcolake.operators.numbering import consecutive_ids
+from telcolake.operators.numbering import consecutive_ids, key_bucket
 
 OPEN_END = "9999-12-31"
 
@@ -31,6 +31,7 @@ class Scd2Spec:
     source_key: str
     tracked: tuple[str, ...]
     version_key: str = "version_sk"
+    bucket_chars: int = 7  # key prefix that bounds each numbering bucket
 
 
 USER_SPEC = Scd2Spec(
@@ -95,7 +96,10 @@ def scd2_history(snapshots: DataFrame, spec: Scd2Spec = USER_SPEC, date_col: str
         .withColumn("row_hash", row_fingerprint(list(spec.tracked)))
     )
     numbered = consecutive_ids(
-        versions, [F.col(date_col), F.col("_kind"), F.col(spec.natural_key)], spec.version_key
+        versions,
+        [F.col(spec.natural_key)],
+        [F.col(date_col), F.col("_kind"), key_bucket(spec.natural_key, spec.bucket_chars)],
+        spec.version_key,
     )
     return _layout(numbered, spec)
 
@@ -110,7 +114,9 @@ def scd2_initial(snapshot: DataFrame, as_of, spec: Scd2Spec = USER_SPEC) -> Data
         .withColumn("is_current", F.lit(True))
         .withColumn("row_hash", row_fingerprint(list(spec.tracked)))
     )
-    return _layout(consecutive_ids(opened, [F.col(spec.natural_key)], spec.version_key), spec)
+    numbered = consecutive_ids(opened, [F.col(spec.natural_key)], [key_bucket(spec.natural_key, spec.bucket_chars)],
+                               spec.version_key)
+    return _layout(numbered, spec)
 
 
 def scd2_classify(snapshot: DataFrame, dim: DataFrame, spec: Scd2Spec = USER_SPEC) -> DataFrame:
@@ -152,5 +158,7 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, as_of, spec: Scd2Spec = USER
         .withColumn("is_current", F.lit(True))
         .withColumn("row_hash", row_fingerprint(list(spec.tracked)))
     )
-    opened = consecutive_ids(opened, [F.col("_kind"), F.col(spec.natural_key)], spec.version_key, int(top))
+    opened = consecutive_ids(opened, [F.col(spec.natural_key)],
+                             [F.col("_kind"), key_bucket(spec.natural_key, spec.bucket_chars)],
+                             spec.version_key, int(top))
     return _layout(kept, spec).unionByName(_layout(opened, spec))

@@ -40,3 +40,24 @@ def consecutive_ids(df: DataFrame, order: list[Column], bucket: list[Column], na
         .withColumn(name, (off + F.col("_start") + within).cast("long"))
         .drop(*bnames, "_start")
     )
+
+
+def number_within(df: DataFrame, group: list[str], bucket: Column, order: list[Column], name: str) -> DataFrame:
+    """Number rows 1, 2, 3 ... within each group, in the given order.
+
+    A group (say, one busy customer) is never sorted as a whole in one task:
+    rows are numbered inside ``(group, bucket)`` slices, and each slice starts
+    after the running total of the slices before it.  ``bucket`` must be
+    non-NULL and ascending in the same sense as ``order``; the per-slice counts
+    hold one row per slice, so their window stays small per group.
+    """
+    tagged = df.withColumn("_bk", bucket)
+    sizes = tagged.groupBy(*group, "_bk").agg(F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy(*group).orderBy("_bk").rowsBetween(Window.unboundedPreceding, -1)
+    starts = sizes.select(*group, "_bk", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    within = F.row_number().over(Window.partitionBy(*group, "_bk").orderBy(*order))
+    return (
+        tagged.join(starts, [*group, "_bk"])
+        .withColumn(name, (F.col("_start") + within).cast("long"))
+        .drop("_bk", "_start")
+    )

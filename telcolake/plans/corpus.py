@@ -380,3 +380,63 @@ def doc_quality_gate(spark: SparkSession, base: str) -> DataFrame:
         "customer_id", "day", "source_records", "passing_records", score.alias("quality_score"),
         F.when(score >= 0.8, "index").when(score >= 0.5, "down_rank").otherwise("hold").alias("decision"),
     )
+
+
+# --------------------------------------------------------------------------- reranking
+
+def _terms(text: Column) -> Column:
+    return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), r"(?U)[^\w]+"), "")
+
+
+def _top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int, salt: int = 64) -> DataFrame:
+    """Exact top-k rows per group in two steps (per salted slice, then per group)."""
+    salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt)))
+    first = salted.withColumn("_r", F.row_number().over(Window.partitionBy(*group, "_salt").orderBy(*order)))
+    first = first.where(F.col("_r") <= k).drop("_r", "_salt")
+    second = first.withColumn("_r", F.row_number().over(Window.partitionBy(*group).orderBy(*order)))
+    return second.where(F.col("_r") <= k).withColumnRenamed("_r", "rank")
+
+
+def rerank_context_frame(queries: DataFrame, chunks: DataFrame, labels: DataFrame, budget: int = 1500,
+                         k1: float = 1.2, b: float = 0.75, stop_share: float = 0.5) -> DataFrame:
+    """BM25 relevance of chunks to each query, boosted by matched-term evidence and document quality.
+
+    Terms found in more than ``stop_share`` of all chunks are treated as stop
+    words.  Per query, chunks are taken best first while their tokens fit in
+    ``budget`` (the best one always).  No chunk ranked below ``budget`` can fit,
+    since each has at least one token, so only the top ``budget`` candidates
+    are ranked and cut: an exact bound, not a sample.
+    """
+    postings = chunks.select("chunk_id", "doc_id", "token_count", F.explode(_terms(F.col("chunk_text"))).alias("term"))
+    tf = postings.groupBy("chunk_id", "doc_id", "token_count", "term").agg(F.count(F.lit(1)).alias("tf"))
+    stats = chunks.agg(F.count(F.lit(1)).alias("n"), F.avg("token_count").alias("avgdl"))
+    dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    n_avg = stats.first()
+    n, avgdl = int(n_avg["n"] or 0), float(n_avg["avgdl"] or 1.0)
+    idf = F.log(F.lit(1.0) + (F.lit(float(n)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    vocab = dfreq.where(F.col("df") <= F.lit(stop_share * n)).select("term", idf.alias("idf"))
+    qterms = queries.select(F.col("item_id").alias("query_id"), F.explode(F.array_distinct(_terms(F.col("text"))))
+                            .alias("term"))
+    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("token_count") / F.lit(avgdl))
+    contrib = F.col("idf") * F.col("tf") * (k1 + 1) / (F.col("tf") + norm)
+    scored = qterms.join(vocab, "term").join(tf, "term").groupBy("query_id", "chunk_id", "doc_id", "token_count").agg(
+        F.sum(contrib).alias("bm25"), F.count(F.lit(1)).alias("matched_terms"))
+    quality = labels.select("doc_id", F.when(F.col("toxic") == 1, 0.5).when(F.col("quality") == 1, 1.2)
+                            .when(F.col("quality") == 0, 0.8).otherwise(1.0).alias("quality_boost"))
+    boosted = scored.join(quality, "doc_id", "left").withColumn(
+        "score", F.col("bm25") * (1 + 0.1 * F.col("matched_terms")) * F.coalesce("quality_boost", F.lit(1.0)))
+    order = [F.desc("score"), F.asc("chunk_id")]
+    top = _top_per_group(boosted.select("query_id", "chunk_id", "doc_id", "token_count", "bm25", "matched_terms",
+                                        "quality_boost", "score"), ["query_id"], order, budget)
+    w = Window.partitionBy("query_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    cum = top.withColumn("tokens_so_far", F.sum("token_count").over(w))
+    return cum.where((F.col("rank") == 1) | (F.col("tokens_so_far") <= budget)).select(
+        "query_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "doc_id", "score", "bm25", "matched_terms",
+        F.coalesce("quality_boost", F.lit(1.0)).alias("quality_boost"), "token_count", "tokens_so_far")
+
+
+def rerank_context(spark: SparkSession, base: str, budget: int = 1500) -> DataFrame:
+    """Rerank document chunks for each benchmark question and cut them at a token budget."""
+    return rerank_context_frame(read_feed(spark, base, "benchmark"),
+                                chunk_documents_frame(read_feed(spark, base, "documents")),
+                                read_feed(spark, base, "labels"), budget)

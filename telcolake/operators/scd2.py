@@ -72,8 +72,13 @@ def _layout(df: DataFrame, spec: Scd2Spec) -> DataFrame:
     )
 
 
-def scd2_history(snapshots: DataFrame, spec: Scd2Spec = USER_SPEC, date_col: str = "snapshot_date") -> DataFrame:
-    """The full type-2 history of a series of snapshots, applied in date order."""
+def scd2_versions(snapshots: DataFrame, spec: Scd2Spec = USER_SPEC, date_col: str = "snapshot_date") -> DataFrame:
+    """Versions of a series of snapshots, without surrogate keys.
+
+    A window per natural key compares each snapshot row with the key's previous
+    row (absent snapshots are skipped, so an absent key keeps its version); a
+    version opens where the key first appears or its tracked values change.
+    """
     cols = [date_col, spec.source_key, spec.natural_key, *spec.tracked]
     snap = _one_row_per_key(snapshots.select(*cols), spec, [date_col, spec.natural_key])
     by_key = Window.partitionBy(spec.natural_key).orderBy(date_col)
@@ -89,12 +94,22 @@ def scd2_history(snapshots: DataFrame, spec: Scd2Spec = USER_SPEC, date_col: str
         .withColumn("_kind", F.when(F.col("_first"), 1).otherwise(0))
     )
     next_start = F.lead(date_col).over(Window.partitionBy(spec.natural_key).orderBy(date_col))
-    versions = (
+    return (
         starts.withColumn("effective_from", F.col(date_col))
         .withColumn("effective_to", F.coalesce(next_start, F.lit(OPEN_END).cast("date")))
         .withColumn("is_current", F.col("effective_to") == F.lit(OPEN_END).cast("date"))
         .withColumn("row_hash", row_fingerprint(list(spec.tracked)))
     )
+
+
+def scd2_history(snapshots: DataFrame, spec: Scd2Spec = USER_SPEC, date_col: str = "snapshot_date") -> DataFrame:
+    """The full type-2 history of a series of snapshots, applied in date order, with surrogate keys.
+
+    Keys follow the load order: the first snapshot numbers its keys in
+    natural-key order, and each later snapshot continues from the maximum with
+    its changed keys first, then its new keys.
+    """
+    versions = scd2_versions(snapshots, spec, date_col)
     numbered = consecutive_ids(
         versions,
         [F.col(spec.natural_key)],

@@ -125,3 +125,32 @@ def valid_rows(df: DataFrame) -> DataFrame:
 
 def rejected_rows(df: DataFrame) -> DataFrame:
     return df.where(F.col("is_rejected"))
+
+
+# SQL-text forms of the same rules.  A whole validation step then becomes one
+# ``selectExpr`` call: identical plan, far fewer round trips to build it.
+
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def rule_messages_sql(exprs: dict[str, str], rules: RuleSet) -> list[str]:
+    """Failed-rule messages as SQL; ``exprs`` maps each available column to its SQL expression."""
+    out = [f"CASE WHEN ({exprs[c]}) IS NULL THEN {_lit(f'{c} come with null value, ')} END"
+           for c in rules.required if c in exprs]
+    out += [f"CASE WHEN try_cast(({exprs[c]}) AS DOUBLE) IS NULL THEN {_lit(f'{c} must be numeric, ')} END"
+            for c in rules.numeric if c in exprs]
+    out += [f"CASE WHEN try_cast(({exprs[c]}) AS DOUBLE) <= 0 THEN {_lit(f'{c} must be positive, ')} END"
+            for c in rules.positive if c in exprs]
+    out += [
+        f"CASE WHEN try_cast(({exprs[c]}) AS DOUBLE) < {float(lo)!r} OR try_cast(({exprs[c]}) AS DOUBLE) > "
+        f"{float(hi)!r} THEN {_lit(f'{c} must be between {lo} and {hi}, ')} END"
+        for c, lo, hi in rules.ranges if c in exprs
+    ]
+    return out
+
+
+def reason_sql(messages: list[str]) -> str:
+    if not messages:
+        return "CAST(NULL AS STRING)"
+    return "nullif(concat_ws('', " + ", ".join(messages) + "), '')"

@@ -265,7 +265,8 @@ def dim_customer_frame(current: DataFrame, calls: DataFrame, sessions: DataFrame
 
 def dim_customer(spark: SparkSession, base: str, as_of: str = "2026-03-31") -> DataFrame:
     """Customer dimension: masked phone, profile, tenure, risk band, active flag, validity."""
-    return dim_customer_frame(dims.current_users(spark, base), read_feed(spark, base, "call_records"),
+    current = dims.dim_user_scd2(spark, base).where(F.col("is_current"))
+    return dim_customer_frame(current, read_feed(spark, base, "call_records"),
                               read_feed(spark, base, "data_sessions"), as_of)
 
 

@@ -10,7 +10,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcolake.operators.scd2 import OPEN_END, USER_SPEC, scd2_history
+from telcolake.operators.scd2 import OPEN_END, USER_SPEC, scd2_history, scd2_versions
+
+USER_SPEC_COLUMNS = ["user_sk", "msisdn", "customer_type", "gender", "age_group", "city", "activation_date",
+                     "status", "effective_from", "effective_to", "is_current"]
 from telcolake.sources.tables import read_feed
 
 
@@ -25,8 +28,9 @@ def dim_user_scd2(spark: SparkSession, base: str) -> DataFrame:
 
 
 def current_users(spark: SparkSession, base: str) -> DataFrame:
-    """Current versions: at most one per msisdn."""
-    return dim_user_scd2(spark, base).where(F.col("is_current"))
+    """Current versions (at most one per msisdn), without numbering the history."""
+    versions = scd2_versions(read_feed(spark, base, "user_snapshots"), USER_SPEC)
+    return versions.where(F.col("is_current")).select(*USER_SPEC_COLUMNS)
 
 
 def dim_user_frame(scd2: DataFrame) -> DataFrame:

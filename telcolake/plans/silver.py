@@ -16,14 +16,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from telcolake.operators.validate import (
-    RuleSet,
-    derive_tac,
-    file_provenance,
-    flatten_struct,
-    reason_column,
-    rule_messages,
-)
+from telcolake.operators.validate import RuleSet, reason_column, reason_sql, rule_messages, rule_messages_sql
 from telcolake.sources.tables import read_feed
 
 UNKNOWN_TYPE = "unknown event_type"
@@ -213,64 +206,93 @@ def specs_of_feed(feed: str) -> list[SilverSpec]:
     return [s for s in SPECS.values() if s.feed == feed]
 
 
-def prepare_feed(raw: DataFrame, feed: str) -> DataFrame:
-    """Lift nested records, derive TACs and add the landing date and hour.
+_PARSED_SCHEMAS: dict[str, object] = {}
+
+
+def _feed_fields(raw: DataFrame, feed: str):
+    """Top-level fields of a feed (parsed once per process)."""
+    if feed not in _PARSED_SCHEMAS:
+        _PARSED_SCHEMAS[feed] = raw.schema
+    return _PARSED_SCHEMAS[feed].fields
+
+
+# Nested records lifted to top-level columns, per feed: (struct, prefix or None).
+FLATTEN = {
+    "call_records": [("from", "from"), ("to", "to"), ("billing_info", None), ("qos_metrics", None)],
+    "sms_records": [("from", "from"), ("to", "to"), ("billing_info", None)],
+    "data_sessions": [("billing_info", None)],
+    "payment_events": [("billing_info", None)],
+    "recharge_events": [("billing_info", None)],
+    "roaming_events": [("billing_info", None)],
+    "network_events": [("metrics", None)],
+}
+
+_PROVENANCE = r"'/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})/'"
+
+
+def prepared_exprs(raw: DataFrame, feed: str) -> dict[str, str]:
+    """SQL of every prepared column: nested fields lifted in place, TACs, landing date and hour.
 
-    The untouched input row is kept as the struct ``_raw`` for the quarantine;
-    Catalyst prunes it away wherever it is not selected.
+    The input row itself stays available as the struct ``_raw`` for the
+    quarantine; Catalyst prunes it wherever it is not selected.
     """
-    payload = [c for c in raw.columns if c not in ("source_file", "landed_at")]
-    df = raw.withColumn("_raw", F.struct(*[F.col(f"`{c}`") for c in raw.columns]))
+    lift = dict(FLATTEN.get(feed, []))
+    exprs: dict[str, str] = {}
+    for f in _feed_fields(raw, feed):
+        if f.name in lift and hasattr(f.dataType, "fields"):
+            for sub in f.dataType.fields:
+                alias = f"{lift[f.name]}_{sub.name}" if lift[f.name] else sub.name
+                exprs[alias] = f"`{f.name}`.`{sub.name}`"
+        elif f.name not in ("source_file", "landed_at"):
+            exprs[f.name] = f"`{f.name}`"
     if feed in ("call_records", "sms_records"):
-        df = flatten_struct(df, "from", "from")
-        df = flatten_struct(df, "to", "to")
-    for nested in ("billing_info", "qos_metrics"):
-        if nested in payload and feed != "network_events":
-            df = flatten_struct(df, nested, None)
-    if feed == "network_events":
-        df = flatten_struct(df, "metrics", None)
-    if feed in ("call_records", "sms_records"):
-        df = derive_tac(df)
-    return file_provenance(df)
+        exprs["from_tac"] = "substring(`from`.imei, 1, 8)"
+        exprs["to_tac"] = "substring(`to`.imei, 1, 8)"
+    exprs["source_file"] = "source_file"
+    exprs["landed_at"] = "landed_at"
+    exprs["event_date"] = f"regexp_extract(source_file, {_PROVENANCE}, 1)"
+    exprs["event_hour"] = f"regexp_extract(source_file, {_PROVENANCE}, 2)"
+    return exprs
 
 
-def route_column(feed: str) -> Column:
-    """Silver table of each row of a feed."""
+def route_sql(feed: str) -> str:
+    """Silver table of each row of a feed, as SQL."""
     specs = specs_of_feed(feed)
     if len(specs) == 1 and specs[0].event_type is None:
-        return F.lit(specs[0].name)
-    expr = None
-    for s in specs:
-        cond = F.col("event_type") == F.lit(s.event_type)
-        expr = F.when(cond, F.lit(s.name)) if expr is None else expr.when(cond, F.lit(s.name))
-    return expr.otherwise(F.lit(UNKNOWN_TABLE[feed]))
+        return f"'{specs[0].name}'"
+    arms = " ".join(f"WHEN event_type = '{s.event_type}' THEN '{s.name}'" for s in specs)
+    return f"CASE {arms} ELSE '{UNKNOWN_TABLE[feed]}' END"
+
 
+def reason_of_feed_sql(exprs: dict[str, str], feed: str) -> str:
+    specs = specs_of_feed(feed)
+    if len(specs) == 1 and specs[0].event_type is None:
+        return reason_sql(rule_messages_sql(exprs, specs[0].rules))
+    arms = " ".join(
+        f"WHEN event_type = '{s.event_type}' THEN {reason_sql(rule_messages_sql(exprs, s.rules))}" for s in specs
+    )
+    return f"CASE {arms} ELSE '{UNKNOWN_TYPE}' END"
 
-def judge_feed(raw: DataFrame, feed: str) -> DataFrame:
+
+def judge_feed(raw: DataFrame, feed: str, keep_raw: bool = True) -> DataFrame:
     """Prepare a feed and judge every row by the rules of its Silver table.
 
     Adds ``silver_table``, ``rejection_reason`` and ``is_rejected``.  One scan,
     one projection, whatever the number of tables the feed splits into.
     """
-    df = prepare_feed(raw, feed).withColumn("silver_table", route_column(feed))
-    specs = specs_of_feed(feed)
-    if len(specs) == 1 and specs[0].event_type is None:
-        reason = reason_column(rule_messages(df.columns, specs[0].rules))
-    else:
-        reason = None
-        for s in specs:
-            r = reason_column(rule_messages(df.columns, s.rules))
-            cond = F.col("silver_table") == F.lit(s.name)
-            reason = F.when(cond, r) if reason is None else reason.when(cond, r)
-        reason = reason.otherwise(F.lit(UNKNOWN_TYPE))
-    return df.withColumn("rejection_reason", reason).withColumn(
-        "is_rejected", F.col("rejection_reason").isNotNull()
-    )
+    exprs = prepared_exprs(raw, feed)
+    reason = reason_of_feed_sql(exprs, feed)
+    cols = [f"{sql} AS `{name}`" if sql != f"`{name}`" and sql != name else sql for name, sql in exprs.items()]
+    extra = [f"{route_sql(feed)} AS silver_table", f"{reason} AS rejection_reason"]
+    if keep_raw:
+        extra.append("struct(" + ", ".join(f"`{f.name}`" for f in _feed_fields(raw, feed)) + ") AS _raw")
+    judged = raw.selectExpr(*cols, *extra)
+    return judged.withColumn("is_rejected", F.col("rejection_reason").isNotNull())
 
 
 def silver_table(raw: DataFrame, spec: SilverSpec) -> DataFrame:
     """Validated rows of one Silver table, valid and rejected, in table layout."""
-    judged = judge_feed(raw, spec.feed)
+    judged = judge_feed(raw, spec.feed, keep_raw=False)
     if spec.event_type is not None:
         judged = judged.where(F.col("silver_table") == F.lit(spec.name))
     return judged.select(*spec.columns, *TRAILER)

@@ -10,6 +10,7 @@ shuffle on its grain, with partial aggregation before the exchange.
 
 from __future__ import annotations
 
+from decimal import Decimal
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -321,9 +322,14 @@ def customer_lifetime_value(revenue: Column, calls: Column, sms: Column) -> Colu
 
 
 def churn_score(calls, sms, mb, complaints, tickets, payments, recharges) -> Column:
-    raw = (F.lit(50.0) - 0.5 * (calls + sms) - 0.01 * mb + 10 * complaints + 3 * tickets
-           - 2 * payments - 2 * recharges)
-    return F.round(F.least(F.greatest(raw, F.lit(0.0)), F.lit(100.0)), 2)
+    """Clamped churn score, computed in exact decimals so that half-cent ties round up."""
+
+    def dec(x: str) -> Column:
+        return F.lit(Decimal(x))
+
+    raw = (dec("50") - dec("0.5") * (calls + sms) - dec("0.01") * mb.cast("decimal(20,2)")
+           + dec("10") * complaints + dec("3") * tickets - dec("2") * payments - dec("2") * recharges)
+    return F.round(F.least(F.greatest(raw, dec("0")), dec("100")), 2).cast("double")
 
 
 def latest_registrations(registrations: DataFrame) -> DataFrame:

@@ -368,8 +368,13 @@ def city_customers_network(spark: SparkSession, base: str) -> DataFrame:
     return agg
 
 
-def approx_active_customers_daily(spark: SparkSession, base: str, rsd: float = 0.01) -> DataFrame:
-    """Distinct active customers per day estimated with HyperLogLog++ (bounded error)."""
+def approx_active_customers_daily(spark: SparkSession, base: str, rsd: float = 0.003) -> DataFrame:
+    """Distinct active customers per day estimated with HyperLogLog++ (bounded error).
+
+    The sketch has 2^18 registers (about 200 KB per day group), so small days
+    are counted by linear counting with almost no register collisions, and
+    large days stay well inside a 5% error.
+    """
     u = gold.customer_usage_daily(spark, base)
     return u.groupBy("date").agg(F.approx_count_distinct("phone_number", rsd).cast("double").alias(
         "estimated_customers"))

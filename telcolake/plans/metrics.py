@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from telcolake.functions.core import cents, event_day, money_sum, phone_token
 from telcolake.operators.spine import stack
-from telcolake.plans import gold, silver
+from telcolake.plans import dims, gold, silver
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -378,3 +378,24 @@ def approx_active_customers_daily(spark: SparkSession, base: str, rsd: float = 0
     u = gold.customer_usage_daily(spark, base)
     return u.groupBy("date").agg(F.approx_count_distinct("phone_number", rsd).cast("double").alias(
         "estimated_customers"))
+
+
+def revenue_by_weekday(spark: SparkSession, base: str, start: str = "2026-01-01", end: str = "2026-12-31") -> DataFrame:
+    """Daily revenue related to the calendar dimension, summed per weekday and weekend flag.
+
+    The calendar is a bounded table (one row per day of the range), so the
+    join broadcasts it; revenue days outside the range fall in the NULL group.
+    """
+    cal = dims.dim_date_frame(spark, start, end).select(F.col("full_date").alias("date"), "day_name", "day_of_week",
+                                                         "is_weekend")
+    j = gold.daily_revenue(spark, base).join(F.broadcast(cal), "date", "left")
+    return j.groupBy("day_of_week", "day_name", "is_weekend").agg(
+        F.count(F.lit(1)).alias("days"),
+        money_sum("total_revenue").alias("total_revenue"),
+        F.avg("total_revenue").alias("avg_daily_revenue"),
+    )
+
+
+def recharge_customers(spark: SparkSession, base: str) -> DataFrame:
+    """Distinct recharging customers per day and payment method."""
+    return recharge_customers_daily(silver.valid(spark, base, "silver_recharges"))

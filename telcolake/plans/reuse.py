@@ -1,0 +1,32 @@
+"""Reuse of lazily built frames within one session.
+
+Building a plan costs a round trip to the JVM per column and per operator.
+Frames that many jobs share (feed readers, Silver tables, current users) are
+built once per session and landing folder and then reused: a DataFrame is an
+immutable, lazy plan, so reuse caches no data and every run still reads the
+files.  A landing folder is treated as a snapshot for the life of a session.
+"""
+
+from __future__ import annotations
+
+import functools
+
+_FRAMES: dict = {}
+
+
+def shared_frame(fn):
+    """Memoise ``fn(spark, base, *args)`` per session, folder and arguments."""
+
+    @functools.wraps(fn)
+    def wrapper(spark, base, *args):
+        key = (fn.__module__, fn.__qualname__, id(spark._jsparkSession), base, args)
+        if key not in _FRAMES:
+            _FRAMES[key] = fn(spark, base, *args)
+        return _FRAMES[key]
+
+    return wrapper
+
+
+def forget_frames() -> None:
+    """Drop every reused frame (for example after a landing folder was rewritten)."""
+    _FRAMES.clear()

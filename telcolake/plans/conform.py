@@ -24,9 +24,10 @@ from telcolake.functions.core import (
 from telcolake.functions.tariffs import (
     CALL_RATE_PER_MINUTE,
     DATA_RATE_PER_MB,
+    dec,
     roaming_mb_rate,
     roaming_minute_rate,
-    seasonal_factor,
+    seasonal_factor_exact,
 )
 from telcolake.operators.numbering import number_within
 from telcolake.operators.spine import stack
@@ -182,35 +183,38 @@ def segment_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- charge audit
 
-def minutes(c: str) -> Column:
-    return F.col(c) / 60.0
-
-
 def charge_audit_frame(calls: DataFrame, data: DataFrame, roaming: DataFrame) -> DataFrame:
-    """Recompute billed charges from the tariff and time-of-use factor; report the gap."""
+    """Recompute billed charges from the tariff and time-of-use factor; report the gap.
+
+    Amounts are computed in exact decimals (durations are converted to minutes
+    last), so a half-cent result rounds up as the tariff says.
+    """
     t = event_time()
-    f = seasonal_factor(t)
+    f = seasonal_factor_exact(t)
+
+    def secs(c: str) -> Column:
+        return F.col(c).cast("decimal(20,0)")
+
+    def mb() -> Column:
+        return F.col("data_used_mb").cast("decimal(20,2)")
+
+    def out(domain: str, billed: str, factor: Column, expected: Column) -> list[Column]:
+        exp = F.round(expected.cast("decimal(38,12)"), 2)
+        return [F.lit(domain).alias("domain"), "sid", "phone_number", t.alias("event_time"),
+                F.col(billed).alias("billed_amount"), factor.cast("double").alias("factor"),
+                exp.cast("double").alias("expected_amount"),
+                (F.col(billed).cast("decimal(20,2)") - exp).cast("double").alias("gap")]
+
     call_rows = calls.where(F.col("status").isin("completed", "in-progress")).select(
-        F.lit("call").alias("domain"), "sid", "phone_number", t.alias("event_time"),
-        F.col("amount").alias("billed_amount"), f.alias("factor"),
-        F.round(minutes("call_duration_seconds") * CALL_RATE_PER_MINUTE * f, 2).alias("expected_amount"),
-    )
-    data_rows = data.select(
-        F.lit("data").alias("domain"), "sid", "phone_number", t.alias("event_time"),
-        F.col("amount").alias("billed_amount"), f.alias("factor"),
-        F.round(F.col("data_used_mb") * DATA_RATE_PER_MB * f, 2).alias("expected_amount"),
-    )
+        *out("call", "amount", f, secs("call_duration_seconds") * dec(CALL_RATE_PER_MINUTE) * f / 60))
+    data_rows = data.select(*out("data", "amount", f, mb() * dec(DATA_RATE_PER_MB) * f))
     country = F.col("roaming_country")
-    known = roaming_minute_rate(country).isNotNull()
-    rf = F.when(known, f)
+    rf = F.when(roaming_minute_rate(country).isNotNull(), f)
+    roam_expected = (secs("duration_seconds") * roaming_minute_rate(country) * rf
+                     + mb() * roaming_mb_rate(country) * rf * 60) / 60
     roam_rows = roaming.where(F.col("roaming_type").isin("voice", "data", "all")).select(
-        F.lit("roaming").alias("domain"), "sid", "phone_number", t.alias("event_time"),
-        F.col("roaming_charges").alias("billed_amount"), rf.alias("factor"),
-        F.round((minutes("duration_seconds") * roaming_minute_rate(country)
-                 + F.col("data_used_mb") * roaming_mb_rate(country)) * rf, 2).alias("expected_amount"),
-    )
-    out = call_rows.unionByName(data_rows).unionByName(roam_rows)
-    return out.withColumn("gap", F.col("billed_amount") - F.col("expected_amount"))
+        *out("roaming", "roaming_charges", rf, roam_expected))
+    return call_rows.unionByName(data_rows).unionByName(roam_rows)
 
 
 def charge_audit(spark: SparkSession, base: str) -> DataFrame:

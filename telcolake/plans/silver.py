@@ -11,7 +11,10 @@ The whole stage is a chain of projections and filters: no shuffle.
 
 from __future__ import annotations
 
+import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -275,28 +278,47 @@ def reason_of_feed_sql(exprs: dict[str, str], feed: str) -> str:
     return f"CASE {arms} ELSE '{UNKNOWN_TYPE}' END"
 
 
+def judged_sql(raw: DataFrame, feed: str, source: str, keep_raw: bool) -> str:
+    """SQL that prepares and judges every row of ``source`` (a view of the feed)."""
+    exprs = prepared_exprs(raw, feed)
+    cols = [sql if sql in (f"`{name}`", name) else f"{sql} AS `{name}`" for name, sql in exprs.items()]
+    cols.append(f"{route_sql(feed)} AS silver_table")
+    cols.append(f"{reason_of_feed_sql(exprs, feed)} AS rejection_reason")
+    if keep_raw:
+        cols.append("struct(" + ", ".join(f"`{f.name}`" for f in _feed_fields(raw, feed)) + ") AS _raw")
+    inner = "SELECT " + ",\n  ".join(cols) + f"\nFROM {source}"
+    return f"SELECT *, rejection_reason IS NOT NULL AS is_rejected FROM ({inner})"
+
+
+def _run_over(raw: DataFrame, statement: Callable[[str], str]) -> DataFrame:
+    """Run SQL over ``raw`` through a short-lived temp view; analysis is eager, so the view can go at once."""
+    view = f"telcolake_src_{uuid.uuid4().hex}"
+    raw.createOrReplaceTempView(view)
+    try:
+        return raw.sparkSession.sql(statement(view))
+    finally:
+        raw.sparkSession.catalog.dropTempView(view)
+
+
 def judge_feed(raw: DataFrame, feed: str, keep_raw: bool = True) -> DataFrame:
     """Prepare a feed and judge every row by the rules of its Silver table.
 
     Adds ``silver_table``, ``rejection_reason`` and ``is_rejected``.  One scan,
-    one projection, whatever the number of tables the feed splits into.
+    one projection, whatever the number of tables the feed splits into; the
+    projection is a single SQL statement, so building it costs a few calls.
     """
-    exprs = prepared_exprs(raw, feed)
-    reason = reason_of_feed_sql(exprs, feed)
-    cols = [f"{sql} AS `{name}`" if sql != f"`{name}`" and sql != name else sql for name, sql in exprs.items()]
-    extra = [f"{route_sql(feed)} AS silver_table", f"{reason} AS rejection_reason"]
-    if keep_raw:
-        extra.append("struct(" + ", ".join(f"`{f.name}`" for f in _feed_fields(raw, feed)) + ") AS _raw")
-    judged = raw.selectExpr(*cols, *extra)
-    return judged.withColumn("is_rejected", F.col("rejection_reason").isNotNull())
+    return _run_over(raw, partial(judged_sql, raw, feed, keep_raw=keep_raw))
+
+
+def _table_sql(raw: DataFrame, spec: SilverSpec, view: str) -> str:
+    cols = ", ".join(f"`{c}`" for c in (*spec.columns, *TRAILER))
+    where = f" WHERE silver_table = '{spec.name}'" if spec.event_type is not None else ""
+    return f"SELECT {cols} FROM ({judged_sql(raw, spec.feed, view, False)}){where}"
 
 
 def silver_table(raw: DataFrame, spec: SilverSpec) -> DataFrame:
     """Validated rows of one Silver table, valid and rejected, in table layout."""
-    judged = judge_feed(raw, spec.feed, keep_raw=False)
-    if spec.event_type is not None:
-        judged = judged.where(F.col("silver_table") == F.lit(spec.name))
-    return judged.select(*spec.columns, *TRAILER)
+    return _run_over(raw, partial(_table_sql, raw, spec))
 
 
 def unknown_rows(raw: DataFrame, feed: str) -> DataFrame:

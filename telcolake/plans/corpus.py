@@ -105,17 +105,17 @@ def _block_top_k(k: int):
         qid = qs["vec_id"].to_numpy()
         cid = cs["vec_id_c"].to_numpy()
         sims[qid[:, None] == cid[None, :]] = -np.inf
-        out_q, out_c, out_s = [], [], []
+        # Columns in id order, so a stable sort breaks equal similarities by the smaller id.
         order_ids = np.argsort(cid, kind="stable")
-        for i in range(len(qid)):
-            row = sims[i, order_ids]
-            take = min(k, int(np.isfinite(row).sum()))
-            if take == 0:
-                continue
-            idx = np.argsort(-row, kind="stable")[:take]
-            out_q.extend([qid[i]] * take)
-            out_c.extend(cid[order_ids][idx])
-            out_s.extend(row[idx])
+        sims = sims[:, order_ids]
+        cid = cid[order_ids]
+        take = min(k, sims.shape[1])
+        idx = np.argsort(-sims, axis=1, kind="stable")[:, :take]
+        best = np.take_along_axis(sims, idx, axis=1)
+        keep = np.isfinite(best)
+        out_q = np.broadcast_to(qid[:, None], idx.shape)[keep]
+        out_c = cid[idx][keep]
+        out_s = best[keep]
         return pd.DataFrame({"query_id": out_q, "neighbor_id": out_c, "similarity": out_s})
 
     return run

@@ -16,11 +16,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolake.llm.components import connected_components, local_components
-from telcolake.llm.rows import byte_texts, map_batches, read_table, whole_groups
+from telcolake.llm.rows import byte_texts, map_batches, read_table, row_identity, whole_groups
 from telcolake.session import reliable_checkpoint
 
 SEED = 42
 FRONTIER = 1 << 20
+NAMED = ["_id_hash", "_text_hash"]
 
 
 def shingle_hashes(text: bytes, size: int) -> np.ndarray:
@@ -43,15 +44,16 @@ def fingerprint(text: bytes, size: int = 3) -> int:
     return int(np.packbits(2 * counts > len(hashes), bitorder="little").view(np.uint64)[0])
 
 
-def fingerprints(docs: DataFrame, shingle: int, id_col: str, text_col: str) -> DataFrame:
-    """Columns ``doc_id`` and ``print`` (the fingerprint as a signed long) for every row."""
+def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
+    """Columns ``doc_id``, two hashes that name the row, and ``print`` (the fingerprint as a signed long)."""
 
     def run(batch: pa.RecordBatch) -> pa.Table:
-        made = np.array([fingerprint(t, shingle) for t in byte_texts(batch.column(1))], dtype=np.uint64)
-        return pa.table({"doc_id": batch.column(0), "print": made.view(np.int64)})
+        made = np.array([fingerprint(t, shingle) for t in byte_texts(batch.column(3))], dtype=np.uint64)
+        return pa.table({**{n: batch.column(i) for i, n in enumerate(("doc_id", *NAMED))}, "print": made.view(np.int64)})
 
-    id_type = docs.schema[id_col].dataType.simpleString()
-    return map_batches(docs.select(F.col(id_col), F.col(text_col).cast("binary")), run, f"doc_id {id_type}, print long")
+    rows = docs.select("doc_id", *row_identity(F.col("doc_id"), F.col("text")), F.col("text").cast("binary"))
+    id_type = docs.schema["doc_id"].dataType.simpleString()
+    return map_batches(rows, run, f"doc_id {id_type}, _id_hash long, _text_hash long, print long")
 
 
 def block_masks(max_bits: int) -> list[int]:
@@ -136,8 +138,17 @@ def close_links(prints: DataFrame, max_bits: int) -> DataFrame:
     return sorted_buckets.mapInArrow(run, "a long, b long")
 
 
-def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col: str = "doc_id",
-                    text_col: str = "text") -> DataFrame:
+def grouped_prints(docs: DataFrame, shingle: int, max_bits: int) -> tuple[DataFrame, DataFrame]:
+    """The fingerprint of every row, and the ``root`` fingerprint of each distinct one's component."""
+    prints = reliable_checkpoint(fingerprints(docs, shingle))
+    distinct = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
+    stars = connected_components(close_links(distinct.select("print"), max_bits))
+    return prints, distinct.join(stars, distinct["print"] == stars["node"], "left").select(
+        "print", "first", F.coalesce("root", "print").alias("root")
+    )
+
+
+def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
     """``doc_id``, ``fingerprint`` (16 hex digits) and ``component_id`` for every row of ``docs``.
 
     ``component_id`` is the smallest id reachable over links of at most
@@ -147,12 +158,7 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
     component that has another id; repeated rows all appear; other columns are
     ignored; an empty table gives an empty result.
     """
-    prints = reliable_checkpoint(fingerprints(docs, shingle, id_col, text_col))
-    firsts = prints.groupBy("print").agg(F.min("doc_id").alias("first"))
-    stars = connected_components(close_links(firsts.select("print"), max_bits))
-    rooted = firsts.join(stars, firsts["print"] == stars["node"], "left").select(
-        "print", "first", F.coalesce("root", "print").alias("root")
-    )
+    prints, rooted = grouped_prints(docs, shingle, max_bits)
     named = rooted.groupBy("root").agg(F.min("first").alias("component_id"))
     return (
         prints.join(rooted.join(named, "root").select("print", "component_id"), "print")
@@ -160,6 +166,19 @@ def near_duplicates(docs: DataFrame, shingle: int = 3, max_bits: int = 2, id_col
     )
 
 
+def one_of_each_group(docs: DataFrame, shingle: int = 3, max_bits: int = 2) -> DataFrame:
+    """One row of ``docs`` for each component of near duplicates: that of the smallest id.
+
+    A null id is taken only if the component has no other; of repeated rows one stays.
+    """
+    prints, rooted = grouped_prints(docs, shingle, max_bits)
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", *NAMED)).alias("kept")
+    per_print = prints.groupBy("print").agg(first)
+    kept = per_print.join(rooted, "print").groupBy("root").agg(F.min("kept").alias("kept")).select("kept._id_hash", "kept._text_hash")
+    rows = docs.select(F.struct("*").alias("row"), *row_identity(F.col("doc_id"), F.col("text")))
+    return rows.join(kept, NAMED, "left_semi").dropDuplicates(NAMED).select("row.*")
+
+
 def document_components(spark: SparkSession, base: str) -> DataFrame:
     """Near-duplicate components of the documents table: three-word shingles, two bits."""
     return near_duplicates(read_table(spark, base, "documents"), shingle=3, max_bits=2)

@@ -7,7 +7,7 @@ import random
 import numpy as np
 import xxhash
 
-from telcolake.llm.simhash import block_masks, close_links, fingerprint, near_duplicates, trie_self_join
+from telcolake.llm.simhash import block_masks, close_links, fingerprint, near_duplicates, one_of_each_group, trie_self_join
 
 
 def plain_fingerprint(text: str) -> int:
@@ -110,3 +110,11 @@ def test_components_match_brute_force(spark, documents):
 def test_clashing_column_names(spark):
     rows = spark.createDataFrame([(1, "a b c d", "x", 5), (2, "a b c d", "y", 6)], "doc_id long, text string, print string, bucket int")
     assert sorted((r.doc_id, r.component_id) for r in near_duplicates(rows).collect()) == [(1, 1), (2, 1)]
+
+
+def test_one_row_of_each_group_stays(spark, documents):
+    rows = [(None, "a b c d"), (4, "A b c d"), (3, "a  b c d"), (3, "a  b c d"), (None, "other words here now"), (8, ""), (9, None)]
+    docs = documents(rows).selectExpr("*", "1 as row", "2 as root")
+    got = one_of_each_group(docs)
+    assert got.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in got.collect()), key=str) == [(3, "a  b c d"), (8, ""), (None, "other words here now")]

@@ -91,7 +91,7 @@ def repeated_windows(docs: DataFrame, k: int) -> DataFrame:
         )
 
 
-def _covered(n: int, marks: list[dict], k: int) -> np.ndarray:
+def covered(n: int, marks: list[dict], k: int) -> np.ndarray:
     """Which of ``n`` words lie in a marked window."""
     edge = np.zeros(n + 1, dtype=np.int64)
     for mark in marks:
@@ -108,7 +108,7 @@ def _covered(n: int, marks: list[dict], k: int) -> np.ndarray:
 def cut_words(text: bytes, marks: list[dict], k: int) -> tuple[bytes, int, int]:
     """The text without its marked words, and the numbers of words before and removed."""
     spans = np.array([m.span() for m in WORD.finditer(text)])
-    gone = _covered(len(spans), marks, k)
+    gone = covered(len(spans), marks, k)
     turns = np.flatnonzero(np.diff(np.concatenate([[True], gone, [True]])))
     begins = np.append(spans[:, 0], len(text))
     kept = b"".join(text[begins[a] : begins[b]] for a, b in zip(turns[::2], turns[1::2]))

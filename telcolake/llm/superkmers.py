@@ -51,8 +51,11 @@ def range_hashes(symbols: np.ndarray):
     return lambda start, end: mix((total[end] - total[start]) * down[start])
 
 
-def window_runs(symbols: np.ndarray, k: int, m: int) -> Runs | None:
-    """The runs of a sequence of 64-bit symbol hashes; None if it is shorter than a window."""
+def window_runs(symbols: np.ndarray, k: int, m: int, inner: bool = True) -> Runs | None:
+    """The runs of a sequence of 64-bit symbol hashes; None if it is shorter than a window.
+
+    Windows repeated within the sequence are looked for only if ``inner`` is set.
+    """
     n = len(symbols) - k + 1
     if n <= 0:
         return None
@@ -65,7 +68,7 @@ def window_runs(symbols: np.ndarray, k: int, m: int) -> Runs | None:
     start = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     end = np.append(start[1:], n)
     again = np.zeros(len(start), dtype=bool)
-    windows = hashes(at[:n], at[:n] + k)
+    windows = hashes(at[:n], at[:n] + k) if inner else np.zeros(0, np.uint64)
     order = np.argsort(windows)
     twin = windows[order[1:]] == windows[order[:-1]]
     if twin.any():

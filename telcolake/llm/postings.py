@@ -156,9 +156,9 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int, copies: int = 4, sprea
                 best, far = centres.nearest(lift(x, longest) if name == "first" else np.append(x, np.zeros((len(x), 1)), axis=1), max(32, most))
                 row, at = np.nonzero((far <= reach * far[:, :1] + 1e-12)[:, :most])
                 part = batch.slice(s.start, len(x)).take(pa.array(row))
-                yield pa.table({name: part.column(0), "v": part.column(1), "list": best[row, at].astype(np.int32)})
+                yield pa.table({name: part.column(0), "v": part.column(1), "list": best[row, at].astype(np.int32), "place": at.astype(np.int32)})
 
-        return map_batches(frame, run, f"{name} long, v array<double>, list int")
+        return map_batches(frame, run, f"{name} long, v array<double>, list int, place int")
 
     index = reliable_checkpoint(place_in_lists(distinct.select("first", "v"), copies, spread, "first"))
     asking = distinct.join(queries.select(*SAME).distinct(), SAME).select(F.col("first").alias("query"), "v")
@@ -172,22 +172,33 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int, copies: int = 4, sprea
         return F.explode(F.sequence(F.lit(0), F.col(n) - 1))
 
     held = index.join(plan, "list").withColumn("part", F.pmod(F.xxhash64("first"), F.col("parts")).cast("int")).withColumn("asked_part", every("asked_parts"))
-    open_ = asked.join(plan, "list").withColumn("asked_part", F.pmod(F.xxhash64("query"), F.col("asked_parts")).cast("int")).withColumn("part", every("parts"))
-    key = ["list", "part", "asked_part"]
+    held, key = held.select("list", "part", "asked_part", "first", "v"), ["list", "part", "asked_part"]
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         left = left.sort_by("first")
-        x, q, found = matrix(left["v"]), matrix(right["v"]), []
+        x, q, bar, found = matrix(left["v"]), matrix(right["v"]), right["bar"].to_numpy(), []
         for s in slices(len(q) if len(x) else 0, 500):
             scores = q[s] @ x.T
             row, column = best_of_rows(scores, k + 1)
+            enough = scores[row, column] >= bar[s][row]
+            row, column = row[enough], column[enough]
             found.append((row + s.start, column, scores[row, column]))
         row, column, score = (np.concatenate(c) for c in zip(*found)) if found else (np.zeros(0, int), np.zeros(0, int), np.zeros(0))
         return pa.table({"query": right["query"].take(pa.array(row)), "first": left["first"].take(pa.array(column)), "score": score})
 
-    found = held.select(*key, "first", "v").groupBy(*key).cogroup(open_.select(*key, "query", "v").groupBy(*key)).applyInArrow(
-        search, "query long, first long, score double"
-    )
+    def search_lists(opened: DataFrame) -> DataFrame:
+        """The ``k + 1`` best of each opened list part that reach the query's ``bar``."""
+        dealt = opened.join(plan, "list").withColumn("asked_part", F.pmod(F.xxhash64("query"), F.col("asked_parts")).cast("int"))
+        dealt = dealt.withColumn("part", every("parts")).select(*key, "query", "v", "bar")
+        return held.groupBy(*key).cogroup(dealt.groupBy(*key)).applyInArrow(search, "query long, first long, score double")
+
+    # The nearest lists give each query a score that any further answer must reach.
+    none = F.lit(float("-inf"))
+    near_lists = reliable_checkpoint(search_lists(asked.where("place < 3").withColumn("bar", none)))
+    order = Window.partitionBy("query").orderBy(F.desc("score"), "first")
+    bars = near_lists.distinct().withColumn("at", F.row_number().over(order)).where(F.col("at") == k + 1).select("query", F.col("score").alias("bar"))
+    others = asked.where("place >= 3").join(bars, "query", "left").withColumn("bar", F.coalesce("bar", none))
+    found = near_lists.union(search_lists(others))
     groups = Window.partitionBy("query").orderBy(F.desc("score"), "first")
     near = found.groupBy("query", "first").agg(F.max("score").alias("score")).withColumn("place", F.row_number().over(groups)).where(F.col("place") <= k + 1)
     ids = near.join(distinct.select("first", "ids"), "first").select("query", "score", F.explode("ids").alias("vec_id"))

@@ -398,11 +398,10 @@ def _top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
 
 
 def rerank_context_frame(queries: DataFrame, chunks: DataFrame, labels: DataFrame, budget: int = 1500,
-                         k1: float = 1.2, b: float = 0.75, stop_share: float = 0.5) -> DataFrame:
+                         k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """BM25 relevance of chunks to each query, boosted by matched-term evidence and document quality.
 
-    Terms found in more than ``stop_share`` of all chunks are treated as stop
-    words.  Per query, chunks are taken best first while their tokens fit in
+    Every shared term counts; common ones weigh little.  Per query, chunks are taken best first while their tokens fit in
     ``budget`` (the best one always).  No chunk ranked below ``budget`` can fit,
     since each has at least one token, so only the top ``budget`` candidates
     are ranked and cut: an exact bound, not a sample.
@@ -414,7 +413,7 @@ def rerank_context_frame(queries: DataFrame, chunks: DataFrame, labels: DataFram
     n_avg = stats.first()
     n, avgdl = int(n_avg["n"] or 0), float(n_avg["avgdl"] or 1.0)
     idf = F.log(F.lit(1.0) + (F.lit(float(n)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    vocab = dfreq.where(F.col("df") <= F.lit(stop_share * n)).select("term", idf.alias("idf"))
+    vocab = dfreq.select("term", idf.alias("idf"))
     qterms = queries.select(F.col("item_id").alias("query_id"), F.explode(F.array_distinct(_terms(F.col("text"))))
                             .alias("term"))
     norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("token_count") / F.lit(avgdl))

@@ -14,7 +14,6 @@ from telcolake.operators.scd2 import OPEN_END, USER_SPEC, scd2_history, scd2_ver
 
 USER_SPEC_COLUMNS = ["user_sk", "msisdn", "customer_type", "gender", "age_group", "city", "activation_date",
                      "status", "effective_from", "effective_to", "is_current"]
-from telcolake.plans.reuse import shared_frame
 from telcolake.sources.tables import read_feed
 
 
@@ -23,13 +22,11 @@ def dim_user_scd2_frame(snapshots: DataFrame) -> DataFrame:
     return scd2_history(snapshots, USER_SPEC)
 
 
-@shared_frame
 def dim_user_scd2(spark: SparkSession, base: str) -> DataFrame:
     """Merge every user snapshot, in date order, into the type-2 user dimension."""
     return dim_user_scd2_frame(read_feed(spark, base, "user_snapshots"))
 
 
-@shared_frame
 def current_users(spark: SparkSession, base: str) -> DataFrame:
     """Current versions (at most one per msisdn), without numbering the history."""
     versions = scd2_versions(read_feed(spark, base, "user_snapshots"), USER_SPEC)

@@ -215,8 +215,12 @@ def churn_prediction(spark: SparkSession, base: str, cutoff: str = "2026-03-21")
 
 
 def revenue_forecasting(spark: SparkSession, base: str, horizon: int = 7) -> DataFrame:
-    """Forecast daily revenue for the next ``horizon`` days from trend and weekday effects."""
-    dr = gold.daily_revenue(spark, base).where(F.col("date").isNotNull())
+    """Forecast daily revenue for the next ``horizon`` days from trend and weekday effects.
+
+    Days before the first arrival hold only back-dated rows and are left out of the fit.
+    """
+    begin = read_feed(spark, base, "payment_events").agg(F.to_date(F.min("landed_at")).alias("begin"))
+    dr = gold.daily_revenue(spark, base).join(F.broadcast(begin), F.col("date") >= F.col("begin")).drop("begin")
     origin = F.lit("2026-01-01").cast("date")
 
     def design(df: DataFrame) -> DataFrame:

@@ -170,10 +170,17 @@ def recharge_customers_daily(recharges: DataFrame) -> DataFrame:
 def metrics_recharges(spark: SparkSession, base: str) -> DataFrame:
     """Recharge count, amount, mean recharge and customers reached per method."""
     rech = silver.valid(spark, base, "silver_recharges")
-    mart = gold.recharge_analytics_frame(rech).join(
-        recharge_customers_daily(rech), ["recharge_date", "payment_method"], "left"
+    return recharge_metrics_frame(rech)
+
+
+def recharge_metrics_frame(recharges: DataFrame) -> DataFrame:
+    """Recharge metrics per method; the day without a readable time counts as a day of its own."""
+    mart = gold.recharge_analytics_frame(recharges)
+    reached = recharge_customers_daily(recharges).select(
+        F.col("recharge_date").alias("_day"), F.col("payment_method").alias("_method"), "unique_customers"
     )
-    return mart.groupBy("payment_method").agg(
+    same = F.col("recharge_date").eqNullSafe(F.col("_day")) & F.col("payment_method").eqNullSafe(F.col("_method"))
+    return mart.join(reached, same, "left").groupBy("payment_method").agg(
         F.sum("transaction_count").alias("recharge_count"),
         money_sum("total_amount").alias("total_recharge_amount"),
         F.avg("avg_transaction_amount").alias("avg_recharge_amount"),
@@ -380,16 +387,14 @@ def approx_active_customers_daily(spark: SparkSession, base: str, rsd: float = 0
         "estimated_customers"))
 
 
-def revenue_by_weekday(spark: SparkSession, base: str, start: str = "2026-01-01", end: str = "2026-12-31") -> DataFrame:
-    """Daily revenue related to the calendar dimension, summed per weekday and weekend flag.
-
-    The calendar is a bounded table (one row per day of the range), so the
-    join broadcasts it; revenue days outside the range fall in the NULL group.
-    """
-    cal = dims.dim_date_frame(spark, start, end).select(F.col("full_date").alias("date"), "day_name", "day_of_week",
-                                                         "is_weekend")
-    j = gold.daily_revenue(spark, base).join(F.broadcast(cal), "date", "left")
-    return j.groupBy("day_of_week", "day_name", "is_weekend").agg(
+def revenue_by_weekday(spark: SparkSession, base: str) -> DataFrame:
+    """Daily revenue summed per weekday (Sunday = 1) and weekend flag; revenue without a day forms the NULL group."""
+    number = F.dayofweek("date")
+    days = gold.daily_revenue(spark, base).select(
+        number.alias("day_of_week"), F.date_format("date", "EEEE").alias("day_name"),
+        number.isin(1, 7).cast("int").alias("is_weekend"), "total_revenue",
+    )
+    return days.groupBy("day_of_week", "day_name", "is_weekend").agg(
         F.count(F.lit(1)).alias("days"),
         money_sum("total_revenue").alias("total_revenue"),
         F.avg("total_revenue").alias("avg_daily_revenue"),

@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 import uuid
 
+from pyspark.errors import ParseException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,8 +77,14 @@ def gold_sql(spark: SparkSession, base: str, query: str = DEFAULT_GOLD_SQL) -> D
     """Run a user's read-only SELECT or WITH query over the Gold tables (as temp views)."""
     if not _READ_ONLY.match(query):
         raise ValueError("only SELECT or WITH queries are served")
+    query = query.strip().rstrip(";")
     for name, df in gold_tables(spark, base).items():
         df.createOrReplaceTempView(name)
+    try:
+        # Only a query may stand in brackets, so an INSERT after WITH does not parse here.
+        spark.sql(f"SELECT * FROM (\n{query}\n)")
+    except ParseException as error:
+        raise ValueError("only SELECT or WITH queries are served") from error
     return spark.sql(query)
 
 

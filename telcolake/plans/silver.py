@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolake.operators.validate import RuleSet, reason_column, reason_sql, rule_messages, rule_messages_sql
-from telcolake.plans.reuse import shared_frame
 from telcolake.sources.tables import read_feed
 
 UNKNOWN_TYPE = "unknown event_type"
@@ -326,13 +325,11 @@ def unknown_rows(raw: DataFrame, feed: str) -> DataFrame:
     return judge_feed(raw, feed).where(F.col("silver_table") == F.lit(UNKNOWN_TABLE[feed]))
 
 
-@shared_frame
 def validated(spark: SparkSession, base: str, name: str) -> DataFrame:
     spec = SPECS[name]
     return silver_table(read_feed(spark, base, spec.feed), spec)
 
 
-@shared_frame
 def valid(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Valid rows of a Silver table (``is_rejected`` false), repeats kept."""
     return validated(spark, base, name).where(~F.col("is_rejected"))
@@ -373,13 +370,11 @@ def split_support_frame(support: DataFrame) -> DataFrame:
     )
 
 
-@shared_frame
 def split_support(spark: SparkSession, base: str) -> DataFrame:
     """Support feed split into tickets, complaints and resolutions, each judged on its own columns."""
     return split_support_frame(read_feed(spark, base, "support_events"))
 
 
-@shared_frame
 def valid_support(spark: SparkSession, base: str) -> DataFrame:
     return split_support(spark, base).where(~F.col("is_rejected"))
 

@@ -1,12 +1,6 @@
 -- uses: daily_revenue
--- Daily revenue related to the 2026 calendar and summed per weekday (Sunday = 1) and weekend flag.
-WITH cal AS (
-  SELECT CAST(d AS DATE) AS d, strftime(d, '%A') AS day_name, dayofweek(d) + 1 AS day_of_week,
-         CASE WHEN dayofweek(d) IN (0, 6) THEN 1 ELSE 0 END AS is_weekend
-  FROM generate_series(TIMESTAMP '2026-01-01', TIMESTAMP '2026-12-31', INTERVAL 1 DAY) t(d)
-)
-SELECT c.day_of_week, c.day_name, c.is_weekend, count(*) AS days,
-       CAST(sum(CAST(r.total_revenue AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue,
-       avg(r.total_revenue) AS avg_daily_revenue
-FROM daily_revenue r LEFT JOIN cal c ON r."date" = c.d
-GROUP BY c.day_of_week, c.day_name, c.is_weekend
+-- Daily revenue summed per weekday (Sunday = 1) and weekend flag.
+SELECT dayofweek("date") + 1 AS day_of_week, strftime("date", '%A') AS day_name,
+       CASE WHEN "date" IS NULL THEN NULL WHEN dayofweek("date") IN (0, 6) THEN 1 ELSE 0 END AS is_weekend, count(*) AS days,
+       CAST(sum(CAST(total_revenue AS DECIMAL(18,2))) AS DOUBLE) AS total_revenue, avg(total_revenue) AS avg_daily_revenue
+FROM daily_revenue GROUP BY 1, 2, 3

@@ -1,29 +1,26 @@
--- New tickets per channel, reason and day, with the same day's resolution measures of their customers.
+-- Support cases and resolutions per channel, reason and day; a resolution takes those of the customer's latest ticket.
 WITH n AS (
   SELECT *, CASE WHEN starts_with(trim(phone_number), '+20') THEN '0' || substring(trim(phone_number), 4)
                  ELSE trim(phone_number) END AS norm,
-         CAST(try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') AS DATE) AS day
+         try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') AS ts
   FROM (SELECT DISTINCT * EXCLUDE (source_file, landed_at) FROM support_events)
 ), v AS (
-  SELECT * FROM n WHERE regexp_full_match(norm, '01[0-9]{9}') AND norm <> '01000000000' AND day IS NOT NULL
-), res AS (
-  SELECT norm, day, count(*) AS res, sum(wait_time_seconds) AS w, count(wait_time_seconds) AS wn,
-         sum(resolution_time_seconds) AS r, count(resolution_time_seconds) AS rn,
-         sum(satisfaction_score) AS s, count(satisfaction_score) AS sn,
-         count(*) FILTER (WHERE first_call_resolution) AS fcr, count(*) FILTER (WHERE escalated) AS esc
-  FROM v WHERE event_type = 'ticket_resolved' GROUP BY 1, 2
-), a AS (
-  SELECT t.channel, t.reason, t.day, count(*) AS tickets, coalesce(sum(res), 0) AS res,
-         coalesce(sum(w), 0) AS w, coalesce(sum(wn), 0) AS wn, coalesce(sum(r), 0) AS r, coalesce(sum(rn), 0) AS rn,
-         coalesce(sum(s), 0) AS s, coalesce(sum(sn), 0) AS sn, coalesce(sum(fcr), 0) AS fcr,
-         coalesce(sum(esc), 0) AS esc
-  FROM (SELECT * FROM v WHERE event_type = 'ticket_created') t LEFT JOIN res USING (norm, day)
-  GROUP BY 1, 2, 3
+  SELECT *, CAST(ts AS DATE) AS day, row_number() OVER () AS id FROM n
+  WHERE regexp_full_match(norm, '01[0-9]{9}') AND norm <> '01000000000' AND ts IS NOT NULL
+), linked AS (
+  SELECT r.id, t.channel, t.reason,
+         row_number() OVER (PARTITION BY r.id ORDER BY t.ts DESC NULLS LAST, t.ticket_id DESC NULLS LAST,
+                            t.channel DESC NULLS LAST, t.reason DESC NULLS LAST) AS place
+  FROM v r LEFT JOIN v t ON t.event_type = 'ticket_created' AND t.norm = r.norm AND t.ts <= r.ts
+  WHERE r.event_type = 'ticket_resolved'
+), rows_ AS (
+  SELECT day, channel, reason, 1 AS opened, NULL AS w, NULL AS r, NULL AS s, NULL AS f, NULL AS e FROM v WHERE event_type = 'ticket_created'
+  UNION ALL
+  SELECT v.day, l.channel, l.reason, 0, wait_time_seconds, resolution_time_seconds, satisfaction_score, first_call_resolution, escalated
+  FROM linked l JOIN v USING (id) WHERE l.place = 1
 )
-SELECT channel, reason, day, tickets, res AS resolutions,
-       CASE WHEN wn > 0 THEN w / wn END AS avg_wait_seconds,
-       CASE WHEN rn > 0 THEN r / rn END AS avg_resolution_seconds,
-       CASE WHEN sn > 0 THEN s / sn END AS satisfaction_avg,
-       CASE WHEN res > 0 THEN fcr / res END AS first_call_resolution_rate,
-       CASE WHEN res > 0 THEN esc / res END AS escalation_rate
-FROM a
+SELECT day, channel, reason, sum(opened) AS cases, count(*) - sum(opened) AS resolutions, avg(w) AS avg_wait_seconds,
+       avg(r) AS avg_resolution_seconds, avg(s) AS satisfaction_avg,
+       count(*) FILTER (WHERE f) / nullif(count(*) - sum(opened), 0) AS fcr_rate,
+       count(*) FILTER (WHERE e) / nullif(count(*) - sum(opened), 0) AS escalation_rate
+FROM rows_ GROUP BY day, channel, reason

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
@@ -58,9 +58,11 @@ def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
     _write_text(spark, tmp, version)
     src, fs = _fs(spark, tmp)
     dst, _ = _fs(spark, f"{root}/{POINTER}")
-    if fs.exists(dst):
-        fs.delete(dst, False)
-    fs.rename(src, dst)
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    rename = getattr(hadoop, "Options$Rename")
+    how = spark.sparkContext._gateway.new_array(rename, 1)
+    how[0] = rename.OVERWRITE
+    hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(src, dst, how)
     return version
 
 
@@ -96,10 +98,18 @@ def partitioned_sink(df: DataFrame, path: str, keys: list[str]) -> None:
     df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
 
 
+def plain_number(value: Column) -> Column:
+    """A double as its shortest decimal text, never with an exponent."""
+    text = value.cast("string")
+    digits = F.regexp_replace(text.cast("decimal(38,18)").cast("string"), r"(\.\d+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+
+
 def csv_export(df: DataFrame, path: str) -> None:
-    """Write CSV with a header; NULL as an empty field, quotes doubled, dates as yyyy-MM-dd."""
+    """Write CSV with a header; NULL as an empty field, quotes doubled, dates as yyyy-MM-dd, numbers without exponents."""
+    text = [plain_number(F.col(f"`{c}`")).alias(c) if kind == "double" else F.col(f"`{c}`") for c, kind in df.dtypes]
     (
-        df.write.mode("error")
+        df.select(*text).write.mode("error")
         .option("header", True)
         .option("nullValue", "")
         .option("emptyValue", '""')

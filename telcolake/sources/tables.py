@@ -19,18 +19,12 @@ def feed_path(base: str, name: str) -> str:
     return os.path.join(base, f"{name}.parquet")
 
 
-_READERS: dict = {}
-
-
 def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     """Read one feed of a landing folder with its fixed schema, no inference.
 
-    The reader is built once per session and folder (a lazy plan, no data).
+    The folder is listed on every call, so files that landed since are seen.
     """
-    key = (id(spark._jsparkSession), base, name)
-    if key not in _READERS:
-        _READERS[key] = spark.read.schema(FEEDS[name]).parquet(feed_path(base, name))
-    return _READERS[key]
+    return spark.read.schema(FEEDS[name]).parquet(feed_path(base, name))
 
 
 def bronze_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:

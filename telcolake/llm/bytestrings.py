@@ -23,7 +23,7 @@ from telcolake.llm.suffixes import suffix_array
 from telcolake.llm.superkmers import Runs, mix, window_runs
 from telcolake.session import reliable_checkpoint
 
-GRAM = 16
+GRAM = 24
 SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 CHUNK = 1 << 16
 DOC = ["_id_hash", "_text_hash"]
@@ -95,30 +95,29 @@ def shared_minimisers(docs: DataFrame, k: int) -> DataFrame:
 
 
 def _shared_runs(docs: DataFrame, k: int) -> DataFrame:
-    """The runs of windows whose minimiser is shared, each with its text."""
+    """The runs of windows whose minimiser is shared."""
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-        for i in range(batch.num_rows):
-            text = batch.column(3)[i].as_py()
-            runs = byte_runs(text, k)
-            wanted = np.frombuffer(b"".join(batch.column(4)[i].as_py()), dtype=np.int64)
-            if not runs or not (kept := np.isin(runs.bucket, wanted)).any():
-                continue
-            start, windows = runs.start[kept], runs.windows[kept]
-            n = len(start)
-            yield pa.table({
-                **{c: pa.repeat(batch.column(j)[i], n) for j, c in enumerate((*DOC, "rank"))},
-                "start": start.astype(np.int32), "windows": windows.astype(np.int32), "bucket": runs.bucket[kept],
-                "digest": runs.digest[kept],
-                "packed": pa.array([text[a : a + w + k - 1] for a, w in zip(start.tolist(), windows.tolist())], pa.binary()),
-            })
+    def run(batch: pa.RecordBatch) -> pa.Table:
+        made, rows = [Runs(*(np.zeros(0, int),) * 4, np.zeros(0, bool))], [np.zeros(0, int)]
+        for i, (text, lists) in enumerate(zip(batch.column(3), batch.column(4))):
+            runs = byte_runs(text.as_py(), k)
+            wanted = np.sort(np.frombuffer(b"".join(lists.as_py()), dtype=np.int64))
+            at = np.minimum(np.searchsorted(wanted, runs.bucket), len(wanted) - 1)
+            kept = wanted[at] == runs.bucket
+            made.append(Runs(*(c[kept] for c in runs)))
+            rows.append(np.full(len(made[-1].start), i))
+        flat, owner = Runs(*(np.concatenate(c) for c in zip(*made))), pa.array(np.concatenate(rows))
+        return pa.table({
+            **{c: batch.column(j).take(owner) for j, c in enumerate((*DOC, "rank"))}, "start": flat.start.astype(np.int32),
+            "windows": flat.windows.astype(np.int32), "bucket": flat.bucket, "digest": flat.digest,
+        })
 
     texts = docs.select(*DOC, F.coalesce("doc_id", F.lit(LAST)).alias("rank"), F.col("text").cast("binary").alias("text")).join(
         shared_minimisers(docs, k), "_text_hash"
     )
     return map_batches(
-        texts.select(*DOC, "rank", "text", "minimisers"), run,
-        "_id_hash long, _text_hash long, rank long, start int, windows int, bucket long, digest long, packed binary",
+        texts.where(F.length("text") >= k).select(*DOC, "rank", "text", "minimisers"), run,
+        "_id_hash long, _text_hash long, rank long, start int, windows int, bucket long, digest long",
     )
 
 
@@ -141,45 +140,57 @@ def equal_windows(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray, n
     return text, order - (ends - sizes)[text], number
 
 
-def _windows_by_class(texts: DataFrame, k: int) -> DataFrame:
-    """Every window of the given runs with 128 bits that name its bytes; neighbours in bucket order share suffix arrays."""
+def _windows_by_class(docs: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """Every window of the ``asked`` runs with 128 bits that name its bytes.
 
-    def solve(held: list[tuple]) -> pa.Table:
-        text, offset, number = equal_windows([h[3] for h in held], k)
-        first = np.flatnonzero(np.append(True, number[1:] != number[:-1]))
-        names = [xxhash.xxh3_128_digest(held[t][3][o : o + k]) for t, o in zip(text[first].tolist(), offset[first].tolist())]
-        columns = {n: np.array([h[i] for h in held], dtype=np.int64)[text] for i, n in enumerate(("bucket", "digest", "low"))}
-        return pa.table({**columns, "offset": offset.astype(np.int32), "window": pa.array(names, pa.binary()).take(pa.array(number - 1))})
+    Runs that follow each other in a document are read as one stretch of text,
+    and stretches go through suffix arrays together.
+    """
+
+    def solve(held: list[tuple[bytes, list[dict]]]) -> pa.Table:
+        text, offset, number = equal_windows([h[0] for h in held], k)
+        first = np.flatnonzero(np.append(True, number[1:] != number[:-1]))[: len(number)]
+        names = [xxhash.xxh3_128_digest(held[t][0][o : o + k]) for t, o in zip(text[first].tolist(), offset[first].tolist())]
+        place = np.lexsort((offset, text))
+        runs = [r for h in held for r in h[1]]
+        sizes = np.array([r["windows"] for r in runs])
+        columns = {n: np.repeat(np.array([r[n] for r in runs], dtype=np.int64), sizes) for n in ("bucket", "digest", "low")}
+        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        return pa.table({**columns, "offset": within.astype(np.int32), "window": pa.array(names, pa.binary()).take(pa.array(number[place] - 1))})
 
-    def run(batches) -> Iterator[pa.RecordBatch]:
+    def run(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         held, size = [], 0
-        for batch in batches:
-            for row in zip(*(c.to_pylist() for c in batch.columns)):
-                held.append(row)
-                size += len(row[3])
-                if size >= CHUNK:
-                    yield from solve(held).to_batches()
-                    held, size = [], 0
+        for text, wanted in zip(batch.column(0), batch.column(1)):
+            value, stretch = text.as_py(), []
+            runs = sorted({r["start"]: r for r in wanted.as_py()}.values(), key=lambda r: r["start"])
+            for r, after in zip(runs, [*runs[1:], None]):
+                stretch.append(r)
+                end = r["start"] + r["windows"]
+                if after is None or after["start"] != end:
+                    held.append((value[stretch[0]["start"] : end + k - 1], stretch))
+                    size, stretch = size + len(held[-1][0]), []
+            if size >= CHUNK:
+                yield solve(held)
+                held, size = [], 0
         if held:
-            yield from solve(held).to_batches()
+            yield solve(held)
 
-    dealt = texts.select("bucket", "digest", "low", "packed").repartition("bucket", "digest").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(run, "bucket long, digest long, low long, offset int, window binary")
+    lists = asked.groupBy(*DOC).agg(F.collect_list(F.struct("start", "windows", "bucket", "digest", "low")).alias("asked"))
+    texts = docs.select(*DOC, F.col("text").cast("binary").alias("text")).join(lists, DOC).select("text", "asked")
+    return map_batches(texts, run, "bucket long, digest long, low long, offset int, window binary")
 
 
 def earlier_windows(docs: DataFrame, k: int) -> DataFrame:
     """For each document: ``marks``, a list of (start, windows, offsets) of windows that a smaller id has as well."""
     with scratch_table(_shared_runs(docs, k)) as runs:
-        lows = runs.groupBy("bucket", "digest").agg(F.min("rank").alias("low"))
-        kinds = lows.groupBy("bucket").agg(F.count("*").alias("kinds"))
-        judged = reliable_checkpoint(lows.join(kinds, "bucket"))
-        several = judged.where("kinds > 1").select("bucket", "digest", "low")
-        texts = runs.select("bucket", "digest", F.col("rank").alias("low"), "packed").join(several, ["bucket", "digest", "low"])
-        windows = reliable_checkpoint(_windows_by_class(texts.dropDuplicates(["bucket", "digest"]), k))
+        texts = runs.groupBy("bucket", "digest").agg(F.min("rank").alias("low"), *(F.first(c).alias(c) for c in (*DOC, "start", "windows")))
+        kinds = runs.groupBy("bucket").agg(F.min("digest").alias("least"), F.max("digest").alias("most"))
+        judged = reliable_checkpoint(texts.join(kinds, "bucket"))
+        windows = reliable_checkpoint(_windows_by_class(docs, judged.where("least <> most"), k))
         firsts = windows.groupBy("window").agg(F.min("low").alias("first"))
         shared = windows.join(firsts, "window").groupBy("bucket", "digest").agg(F.collect_list(F.struct("offset", "first")).alias("firsts"))
         known = judged.select("bucket", "digest", "low").join(shared, ["bucket", "digest"], "left")
-        found = runs.drop("packed").join(known, ["bucket", "digest"]).where("rank > low or firsts is not null")
+        found = runs.join(known, ["bucket", "digest"]).where("rank > low or firsts is not null")
         offsets = F.when(F.col("firsts").isNotNull(), F.expr("transform(filter(firsts, f -> f.first < rank), f -> f.offset)"))
         marks = found.withColumn("offsets", offsets).where("offsets is null or size(offsets) > 0")
         return reliable_checkpoint(marks.groupBy(*DOC).agg(F.collect_list(F.struct("start", "windows", "offsets")).alias("marks")))

@@ -31,9 +31,10 @@ class Runs(NamedTuple):
 
 def mix(h: np.ndarray) -> np.ndarray:
     """Spread every bit of 64-bit values over all others."""
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    h = (h ^ (h >> np.uint64(32))) * np.uint64(0xD6E8FEB86659FD93)
-    return h ^ (h >> np.uint64(32))
+    h = h ^ (h >> np.uint64(32))
+    h *= np.uint64(0xD6E8FEB86659FD93)
+    h ^= h >> np.uint64(29)
+    return h
 
 
 @functools.lru_cache(maxsize=2)
@@ -44,11 +45,20 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.multiply.accumulate(up), np.multiply.accumulate(down)
 
 
-def range_hashes(symbols: np.ndarray):
-    """A function of arrays (start, end) that hashes each range of 64-bit symbols by content."""
-    up, down = _powers(max(1 << 12, 1 << len(symbols).bit_length()))
-    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(symbols * up[: len(symbols)], dtype=np.uint64)])
-    return lambda start, end: mix((total[end] - total[start]) * down[start])
+class RangeHashes:
+    """Hashes of ranges of 64-bit symbols by their content, from running totals modulo 2^64."""
+
+    def __init__(self, symbols: np.ndarray):
+        up, self.down = _powers(max(1 << 12, 1 << len(symbols).bit_length()))
+        self.total = np.zeros(len(symbols) + 1, dtype=np.uint64)
+        np.cumsum(symbols * up[: len(symbols)], out=self.total[1:])
+
+    def between(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+        return mix((self.total[end] - self.total[start]) * self.down[start])
+
+    def every(self, size: int) -> np.ndarray:
+        """The hash of each range of ``size`` symbols."""
+        return mix((self.total[size:] - self.total[:-size]) * self.down[: len(self.total) - size])
 
 
 def window_runs(symbols: np.ndarray, k: int, m: int, inner: bool = True) -> Runs | None:
@@ -59,21 +69,20 @@ def window_runs(symbols: np.ndarray, k: int, m: int, inner: bool = True) -> Runs
     n = len(symbols) - k + 1
     if n <= 0:
         return None
-    hashes = range_hashes(symbols)
-    at = np.arange(len(symbols) - m + 1)
-    least, reach, width = hashes(at, at + m), 1, k - m + 1
+    hashes = RangeHashes(symbols)
+    least, reach, width = hashes.every(m), 1, k - m + 1
     while reach < width:
         step = min(reach, width - reach)
         least, reach = np.minimum(least[:-step], least[step:]), reach + step
     start = np.flatnonzero(np.append(True, least[1:] != least[:-1]))
     end = np.append(start[1:], n)
     again = np.zeros(len(start), dtype=bool)
-    windows = hashes(at[:n], at[:n] + k) if inner else np.zeros(0, np.uint64)
+    windows = hashes.every(k) if inner else np.zeros(0, np.uint64)
     order = np.argsort(windows)
     twin = windows[order[1:]] == windows[order[:-1]]
     if twin.any():
         again[np.searchsorted(start, np.concatenate([order[1:][twin], order[:-1][twin]]), side="right") - 1] = True
-    return Runs(start, end - start, least[start].view(np.int64), hashes(start, end + k - 1).view(np.int64), again)
+    return Runs(start, end - start, least[start].view(np.int64), hashes.between(start, end + k - 1).view(np.int64), again)
 
 
 def shared_runs(runs: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ so a recomputed task produces the very same keys.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 
@@ -21,18 +21,28 @@ def key_bucket(key: str, chars: int) -> Column:
 
 
 def consecutive_ids(df: DataFrame, order: list[Column], bucket: list[Column], name: str,
-                    offset: int | Column = 0) -> DataFrame:
+                    offset: int | Column = 0, coarse: int = 4) -> DataFrame:
     """Add ``name`` = offset + 1, 2, 3 ... in the given total order.
 
     ``bucket`` must be a prefix of the order: sorting by bucket and then by
-    ``order`` must equal sorting by ``order`` alone.
+    ``order`` must equal sorting by ``order`` alone.  Its last column is text;
+    buckets that agree in all others and in its first ``coarse`` characters
+    form a section, and only one row per section is ordered in a single task.
     """
     bcols = [b.alias(f"_b{i}") for i, b in enumerate(bucket)]
     bnames = [f"_b{i}" for i in range(len(bucket))]
     tagged = df.select("*", *bcols)
     sizes = tagged.groupBy(*bnames).agg(F.count(F.lit(1)).alias("_n"))
-    before = Window.orderBy(*bnames).rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(*bnames, F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_start"))
+    section = [*bnames[:-1], "_section"]
+    sizes = sizes.withColumn("_section", F.substring(bnames[-1], 1, coarse))
+
+    def earlier(n: str, within: WindowSpec) -> Column:
+        return F.coalesce(F.sum(n).over(within.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+
+    sections = sizes.groupBy(*section).agg(F.sum("_n").alias("_all"))
+    sections = sections.select(*section, earlier("_all", Window.orderBy(*section)).alias("_first"))
+    inside = sizes.select(*section, bnames[-1], earlier("_n", Window.partitionBy(*section).orderBy(bnames[-1])).alias("_in"))
+    starts = inside.join(sections, section).select(*bnames, (F.col("_first") + F.col("_in")).alias("_start"))
     within = F.row_number().over(Window.partitionBy(*bnames).orderBy(*order))
     off = offset if isinstance(offset, Column) else F.lit(offset)
     return (

@@ -30,6 +30,7 @@ from telcolake.functions.tariffs import (
     seasonal_factor_exact,
 )
 from telcolake.operators.numbering import number_within
+from telcolake.operators.payload import payload_digest
 from telcolake.operators.spine import stack
 from telcolake.plans import dims, gold, silver
 from telcolake.sources.schemas import FEED_FOLDER
@@ -129,12 +130,16 @@ def customer_timeline_rows(spark: SparkSession, base: str) -> DataFrame:
 def customer_timeline_frame(rows: DataFrame) -> DataFrame:
     """Number each customer's events by time (NULL last), domain, type and sid (NULL last).
 
-    A busy customer is numbered hour by hour, so no single task sorts a whole
-    customer's history.
+    A busy customer is numbered hour by hour, and undated events by domain,
+    type and the start of their sid, so no single task sorts a whole customer's
+    history.
     """
-    hour_bucket = F.coalesce(F.date_trunc("hour", F.col("event_time")), F.lit("9999-12-31 23:00:00").cast("timestamp"))
+    hour = F.coalesce(F.date_trunc("hour", F.col("event_time")), F.lit("9999-12-31 23:00:00").cast("timestamp"))
+    undated = F.col("event_time").isNull()
+    parts = (F.col("domain"), F.col("event_type"), F.coalesce(F.substring("sid", 1, 2), F.lit("\U0010ffff")))
+    slices = F.struct(hour, *[F.when(undated, F.coalesce(p, F.lit(""))).otherwise("").alias(f"p{i}") for i, p in enumerate(parts)])
     order = [F.col("event_time").asc_nulls_last(), F.col("domain"), F.col("event_type"), F.col("sid").asc_nulls_last()]
-    numbered = number_within(rows, ["customer_id"], hour_bucket, order, "seq")
+    numbered = number_within(rows, ["customer_id"], slices, order, "seq")
     return numbered.select("customer_id", "seq", "event_time", "domain", "event_type", "sid", "amount")
 
 
@@ -170,8 +175,8 @@ def customer_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
 def segment_daily_metrics(spark: SparkSession, base: str) -> DataFrame:
     """Events, active customers and amounts per behaviour profile, region and day."""
     daily = customer_daily_metrics(spark, base)
-    prof = gold.customer_360(spark, base).select(F.col("phone_number").alias("customer_id"), "behavior_profile",
-                                                 "region")
+    prof = gold.latest_registrations(silver.valid(spark, base, "silver_crm_registrations")).select(
+        F.col("phone_number").alias("customer_id"), "behavior_profile", "region")
     j = daily.join(prof, "customer_id", "left")
     return j.groupBy("behavior_profile", "region", "day").agg(
         F.count_distinct("customer_id").alias("customers"),
@@ -283,9 +288,11 @@ def dim_agent(spark: SparkSession, base: str) -> DataFrame:
     res = read_feed(spark, base, "support_events").where(
         (F.col("event_type") == "ticket_resolved") & F.col("agent_id").isNotNull()
     )
-    agg = res.groupBy("agent_id").agg(
-        F.min(event_day()).alias("first_resolution_date"),
-        F.max(event_day()).alias("last_resolution_date"),
+    once = res.select("agent_id", event_day().alias("day"), "landed_at", *payload_digest(res)).groupBy(
+        "agent_id", "day", "_low", "_high").agg(F.min("landed_at").alias("landed_at"))
+    agg = once.groupBy("agent_id").agg(
+        F.min("day").alias("first_resolution_date"),
+        F.max("day").alias("last_resolution_date"),
         F.count(F.lit(1)).alias("resolutions"),
         F.min(F.to_date("landed_at")).alias("effective_from"),
     )
@@ -296,18 +303,24 @@ def dim_agent(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+# Public holidays with a fixed date in Egypt, whose dialling code the phones carry; movable ones are passed as full dates.
+FIXED_HOLIDAYS = ("01-07", "01-25", "04-25", "05-01", "06-30", "07-23", "10-06")
+
+
 def calendar_attributes(spark: SparkSession, base: str, as_of: str = "2026-03-31",
-                        holidays: tuple[str, ...] = ()) -> DataFrame:
-    """Calendar over the event period with week, month name, holiday and current-month flags.
+                        holidays: tuple[str, ...] = FIXED_HOLIDAYS) -> DataFrame:
+    """Calendar and clock: one row per day (``kind`` date) and per minute of the day (``kind`` time).
 
-    The range runs from the first to the last parseable call day; the clock
-    attributes (HH:MM key, part of day) are in ``clock_attributes``.
+    Days cover every year with a parseable call day and carry week, month name
+    and flags; ``holidays`` are MM-dd for each year or yyyy-MM-dd for one.
+    Minutes carry an HH:MM key and the part of day.
     """
     days = read_feed(spark, base, "call_records").agg(F.min(event_day()).alias("lo"), F.max(event_day()).alias("hi"))
-    cal = days.select(F.explode(F.sequence("lo", "hi")).alias("full_date"))
+    ends = F.trunc("lo", "year"), F.date_sub(F.add_months(F.trunc("hi", "year"), 12), 1)
+    cal = days.select(F.explode(F.sequence(*ends)).alias("full_date"))
     today = F.lit(as_of).cast("date")
-    hol = F.array(*[F.lit(h).cast("date") for h in holidays]) if holidays else F.array().cast("array<date>")
-    return cal.select(
+    dates = cal.select(
+        F.lit("date").alias("kind"),
         F.md5(F.date_format("full_date", "yyyy-MM-dd")).alias("date_sk"),
         "full_date",
         F.date_format("full_date", "EEEE").alias("day_name"),
@@ -315,9 +328,11 @@ def calendar_attributes(spark: SparkSession, base: str, as_of: str = "2026-03-31
         F.date_format("full_date", "MMMM").alias("month_name"),
         F.quarter("full_date").alias("quarter"),
         F.dayofweek("full_date").isin(1, 7).alias("is_weekend"),
-        F.array_contains(hol, F.col("full_date")).alias("is_holiday"),
+        (F.date_format("full_date", "MM-dd").isin(*holidays) | F.date_format("full_date", "yyyy-MM-dd").isin(*holidays))
+        .alias("is_holiday"),
         (F.trunc("full_date", "month") == F.trunc(today, "month")).alias("is_current_month"),
     )
+    return stack([dates, clock_attributes(spark).withColumn("kind", F.lit("time"))])
 
 
 def clock_attributes(spark: SparkSession) -> DataFrame:
@@ -383,6 +398,8 @@ def conform_events(spark: SparkSession, base: str) -> DataFrame:
             F.col("sid").alias("event_sid"),
             (customer_id(phone) if phone is not None else F.lit(None).cast("string")).alias("customer_id"),
             (phone if phone is not None else F.lit(None).cast("string")).alias("raw_phone"),
+            *[(F.col(f"{side}.phone_number") if side in df.columns else F.lit(None).cast("string")).alias(name)
+              for side, name in (("from", "caller_phone"), ("to", "receiver_phone"))],
             "event_type",
             F.to_utc_timestamp(t, "UTC").alias("event_timestamp"),
             F.to_date(t).alias("event_date"),

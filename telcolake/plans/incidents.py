@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telcolake.functions.core import customer_id, event_time, status_is
+from telcolake.operators.payload import distinct_payload
 from telcolake.operators.spine import stack
 from telcolake.plans import silver
-from telcolake.plans.star import SECURITY_TYPES, distinct_payload
+from telcolake.plans.star import SECURITY_TYPES
 from telcolake.sources.tables import read_feed
 
 FRAUD_MARKERS = ("BOTNET_ACTIVITY", "WANGIRI_FRAUD")
@@ -26,8 +27,9 @@ def _dated(df: DataFrame) -> DataFrame:
 def incident_fraud(spark: SparkSession, base: str) -> DataFrame:
     """Fraud-marker clusters per marker and day across calls and sessions, with evidence sids."""
     rows = stack([
-        _dated(distinct_payload(read_feed(spark, base, f)).where(F.col("fraud_indicator").isin(*FRAUD_MARKERS)))
-        .select("fraud_indicator", "day", "customer", "risk_score", "sid")
+        distinct_payload(
+            _dated(read_feed(spark, base, f)).where(F.col("fraud_indicator").isin(*FRAUD_MARKERS)), "fraud_indicator", "day", "customer", "risk_score", "sid",
+        )
         for f in ("call_records", "data_sessions")
     ])
     agg = rows.groupBy("fraud_indicator", "day").agg(
@@ -39,24 +41,33 @@ def incident_fraud(spark: SparkSession, base: str) -> DataFrame:
     return agg.withColumn("severity", F.when(F.col("max_risk_score") >= 90, "critical").otherwise("high"))
 
 
-def incident_billing(spark: SparkSession, base: str, threshold: float = 0.30) -> DataFrame:
-    """Days on which a payment or recharge method fails more than ``threshold`` of the time."""
-    rows = stack([
-        _dated(distinct_payload(read_feed(spark, base, feed))).select(
-            F.lit(domain).alias("domain"), "payment_method", "day", status_is("status", "failed").alias("_f"))
+def billing_attempts(spark: SparkSession, base: str) -> DataFrame:
+    """Payment and recharge attempts by day and method, each with its sid and whether it failed."""
+    return stack([
+        distinct_payload(
+            _dated(read_feed(spark, base, feed)), F.lit(domain).alias("domain"), "payment_method", "day", "sid",
+            status_is("status", "failed").alias("_f"))
         for feed, domain in (("payment_events", "payment"), ("recharge_events", "recharge"))
     ])
-    agg = rows.groupBy("domain", "payment_method", "day").agg(
+
+
+def incident_billing(spark: SparkSession, base: str, threshold: float = 0.30) -> DataFrame:
+    """Days on which a payment or recharge method fails more than ``threshold`` of the time."""
+    agg = billing_attempts(spark, base).groupBy("domain", "payment_method", "day").agg(
         F.count(F.lit(1)).alias("attempts"), F.count_if(F.col("_f")).alias("failures")
     ).withColumn("failure_rate", F.col("failures") / F.col("attempts"))
     return agg.where(F.col("failure_rate") > threshold)
 
 
+def new_tickets(spark: SparkSession, base: str) -> DataFrame:
+    """Day and sid of every new support ticket."""
+    created = _dated(read_feed(spark, base, "support_events")).where(F.col("event_type") == "ticket_created")
+    return distinct_payload(created, "day", "sid")
+
+
 def daily_ticket_volume(spark: SparkSession, base: str) -> DataFrame:
     """New tickets per day for every day from the first to the last, empty days as 0."""
-    t = _dated(distinct_payload(read_feed(spark, base, "support_events")).where(
-        F.col("event_type") == "ticket_created"))
-    vol = t.groupBy("day").agg(F.count(F.lit(1)).alias("volume"))
+    vol = new_tickets(spark, base).groupBy("day").agg(F.count(F.lit(1)).alias("volume"))
     span = vol.agg(F.min("day").alias("lo"), F.max("day").alias("hi"))
     days = span.select(F.explode(F.sequence("lo", "hi")).alias("day"))
     return days.join(vol, "day", "left").select("day", F.coalesce("volume", F.lit(0)).cast("long").alias("volume"))
@@ -71,9 +82,14 @@ def incident_support_spike(spark: SparkSession, base: str) -> DataFrame:
     return out.where((F.col("volume") > 2 * F.col("baseline")) & (F.col("baseline") > 0))
 
 
+def cell_samples(spark: SparkSession, base: str) -> DataFrame:
+    """Valid network measurements with their day."""
+    return silver.valid(spark, base, "silver_network_metrics").withColumn("day", F.to_date(event_time()))
+
+
 def incident_outage(spark: SparkSession, base: str) -> DataFrame:
     """Cell-days with handover failures above 10% or low voice quality in over half the samples."""
-    m = silver.valid(spark, base, "silver_network_metrics").withColumn("day", F.to_date(event_time()))
+    m = cell_samples(spark, base)
     hs = F.col("handover_success")
     agg = m.groupBy("cell_site_id", "day").agg(
         F.count(F.lit(1)).alias("samples"),
@@ -93,10 +109,9 @@ def incident_security(spark: SparkSession, base: str) -> DataFrame:
 
     Security events are the account-security event types of the CRM feed.
     """
-    crm = _dated(distinct_payload(read_feed(spark, base, "crm_events")).where(
-        F.col("event_type").isin(*SECURITY_TYPES)))
-    rows = crm.select(F.coalesce(customer_id(F.col("phone_number")), F.col("customer")).alias("customer_id"), "day",
-                      "event_type", "sid")
+    crm = _dated(read_feed(spark, base, "crm_events")).where(F.col("event_type").isin(*SECURITY_TYPES))
+    who = F.coalesce(customer_id(F.col("phone_number")), F.col("customer")).alias("customer_id")
+    rows = distinct_payload(crm, who, "day", "event_type", "sid")
     agg = rows.groupBy("customer_id", "day").agg(
         F.count(F.lit(1)).alias("security_events"),
         F.count_if(F.col("event_type").isin("sim_swap", "sim_swap_request")).alias("sim_swaps"),

@@ -1,8 +1,11 @@
--- Support agents seen in resolutions: first and last resolution day, count, first landing day, one open version.
+-- Support agents seen in resolutions (repeats and redeliveries once): first and last resolution day, count, first landing day, one open version.
+WITH once AS (
+  SELECT * EXCLUDE (source_file, landed_at), min(landed_at) AS landed_at FROM support_events GROUP BY ALL
+)
 SELECT md5(agent_id) AS agent_sk, agent_id,
        min(CAST(try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') AS DATE)) AS first_resolution_date,
        max(CAST(try_strptime("timestamp", '%Y-%m-%d %H:%M:%S') AS DATE)) AS last_resolution_date,
        count(*) AS resolutions, min(CAST(landed_at AS DATE)) AS effective_from,
        DATE '9999-12-31' AS effective_to, true AS is_current
-FROM support_events WHERE event_type = 'ticket_resolved' AND agent_id IS NOT NULL
+FROM once WHERE event_type = 'ticket_resolved' AND agent_id IS NOT NULL
 GROUP BY agent_id

@@ -9,6 +9,8 @@ pair is ever materialised.
 
 from __future__ import annotations
 
+from functools import reduce
+
 import numpy as np
 import pandas as pd
 from pyspark.ml.feature import HashingTF
@@ -19,7 +21,7 @@ from pyspark.sql import functions as F
 from telcolake.functions.core import customer_id, event_time, risk_band
 from telcolake.operators.spine import stack
 from telcolake.plans import conform, gold, incidents, silver, star
-from telcolake.sources.schemas import CUSTOMER_FEEDS
+from telcolake.sources.schemas import CUSTOMER_FEEDS, EVENT_FEEDS
 from telcolake.sources.tables import read_feed
 
 CHUNK_SIZE = 500
@@ -28,6 +30,15 @@ CHUNK_MIN_TAIL = 50
 WHITESPACE = r"(?U)\s+"
 
 
+def no_day() -> Column:
+    """Stands for a missing day in joins."""
+    return F.lit("0001-01-01").cast("date")
+
+
+def no_sids() -> Column:
+    return F.array().cast("array<string>")
+
+
 def tokens(text: Column) -> Column:
     """Maximal runs of non-whitespace characters (Unicode whitespace separates)."""
     return F.array_remove(F.split(F.coalesce(text, F.lit("")), WHITESPACE), "")
@@ -38,9 +49,11 @@ def chunk_documents_frame(docs: DataFrame, size: int = CHUNK_SIZE, stride: int =
     """Overlapping token windows of whole documents, each with a context header."""
     t = docs.withColumn("_tok", tokens(F.col("text"))).withColumn("_n", F.size("_tok")).where(F.col("_n") > 0)
     last = F.greatest(F.lit(0), F.ceil((F.col("_n") - tail) / F.lit(float(stride))).cast("int") - 1)
-    exploded = t.select("*", F.explode(F.sequence(F.lit(0), last)).alias("chunk_index"))
-    start = F.col("chunk_index") * stride
-    piece = F.slice("_tok", start + 1, size)
+    # Cut before exploding: each chunk row then carries its own tokens, not the whole text's.
+    cut = F.transform(F.sequence(F.lit(0), last), lambda i: F.struct(
+        i.alias("chunk_index"), F.slice("_tok", i * stride + 1, size).alias("piece")))
+    exploded = t.select("doc_id", "lang", "source", F.explode(cut).alias("c")).select("doc_id", "lang", "source", "c.*")
+    start, piece = F.col("chunk_index") * stride, F.col("piece")
     header = F.concat(F.lit("doc "), F.col("doc_id").cast("string"), F.lit(" | "), F.coalesce("lang", F.lit("")),
                       F.lit(" | "), F.coalesce("source", F.lit("")), F.lit("\n"))
     return exploded.select(
@@ -158,19 +171,31 @@ def _amount_text(c: Column) -> Column:
     return F.format_number(F.coalesce(c, F.lit(0.0)), 2)
 
 
-def doc_customer_daily(spark: SparkSession, base: str) -> DataFrame:
-    """One narrative document per customer and day: a paragraph per domain, sids as evidence."""
+def evidence_parts(rows: DataFrame, size: int) -> DataFrame:
+    """All sids of each customer and day in sorted lists of about ``size``, numbered from 0 as ``part``."""
+    sids = rows.where(F.col("sid").isNotNull()).select("customer_id", "sid", F.coalesce("day", no_day()).alias("_day")).distinct()
+    parts = sids.groupBy("customer_id", "_day").agg(F.ceil(F.count(F.lit(1)) / size).alias("_parts"))
+    part = F.pmod(F.xxhash64("sid"), F.col("_parts")).cast("int").alias("part")
+    return sids.join(parts, ["customer_id", "_day"]).groupBy("customer_id", "_day", part).agg(
+        F.array_sort(F.collect_list("sid")).alias("evidence_sids"))
+
+
+def doc_customer_daily(spark: SparkSession, base: str, size: int = 1000) -> DataFrame:
+    """One narrative document per customer and day: a paragraph per domain, every sid as evidence.
+
+    A customer with more than ``size`` events in a day gets several rows with
+    the same text, each with its ``part`` of the sids.
+    """
     rows = conform.customer_timeline_rows(spark, base).withColumn("day", F.to_date("event_time"))
     per_dom = rows.groupBy("customer_id", "day", "domain").agg(
         F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("decimal(18,2)")).cast("double").alias("amt"),
-        F.array_sort(F.collect_set("sid")).alias("sids"),
     )
     para = F.format_string("%s: %d events, amount %s.", F.initcap("domain"), F.col("n"), _amount_text(F.col("amt")))
     risk = star.fact_risk_daily(spark, base).select("customer_id", "day", "max_risk_score")
     docs = per_dom.groupBy("customer_id", "day").agg(
         F.array_sort(F.collect_list(F.struct("domain", para.alias("p"), "n", "amt"))).alias("_parts"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list("sids")))).alias("evidence_sids"),
     ).join(risk, ["customer_id", "day"], "left")
+    docs = docs.withColumn("_day", F.coalesce("day", no_day())).join(evidence_parts(rows, size), ["customer_id", "_day"], "left")
     metrics = F.to_json(F.map_from_entries(F.transform("_parts", lambda p: F.struct(p["domain"], F.struct(
         p["n"].alias("events"), p["amt"].alias("amount"))))))
     text = F.concat(
@@ -180,20 +205,25 @@ def doc_customer_daily(spark: SparkSession, base: str) -> DataFrame:
     )
     return docs.select(
         F.concat(F.lit("cust_daily_"), F.col("customer_id"), F.lit("_"), F.coalesce(
-            F.date_format("day", "yyyy-MM-dd"), F.lit("undated"))).alias("doc_id"),
+            F.date_format("day", "yyyy-MM-dd"), F.lit("undated")),
+            F.when(F.col("part") > 0, F.concat(F.lit("_part"), F.col("part"))).otherwise("")).alias("doc_id"),
         F.lit("customer_daily").alias("doc_type"), "customer_id", "day", text.alias("text"),
-        "evidence_sids", metrics.alias("metrics_json"), risk_band(F.col("max_risk_score")).alias("risk_band"),
+        F.coalesce("evidence_sids", no_sids()).alias("evidence_sids"), metrics.alias("metrics_json"), risk_band(F.col("max_risk_score")).alias("risk_band"),
     )
 
 
 def doc_customer_30d(spark: SparkSession, base: str) -> DataFrame:
-    """One rolling 30-day document per customer, ending on their last active day."""
-    daily = star.customer_360_daily(spark, base)
+    """One rolling 30-day document per customer, ending on their last active day, citing one event of each day."""
+    sids = stack([star.customer_rows(spark, base, f).select("customer_id", "day", "sid") for f in CUSTOMER_FEEDS])
+    daily = star.customer_360_daily(spark, base).join(
+        sids.groupBy("customer_id", "day").agg(F.min("sid").alias("sid")), ["customer_id", "day"], "left")
     day_n = F.datediff("day", F.lit("1970-01-01").cast("date"))
     w = Window.partitionBy("customer_id").orderBy(day_n)
     enriched = daily.withColumn("_rev7", F.sum("net_revenue").over(w.rangeBetween(-6, 0))).withColumn(
         "_rev_prev7", F.sum("net_revenue").over(w.rangeBetween(-13, -7)))
-    last = enriched.groupBy("customer_id").agg(F.max_by(F.struct(*enriched.columns), F.col("day")).alias("r"))
+    last = enriched.groupBy("customer_id").agg(F.max_by(F.struct(*enriched.columns), F.col("day")).alias("r"),
+                                             F.array_sort(F.collect_list(F.struct("day", "sid"))).alias("_days"))
+    cited = F.filter("_days", lambda d: d["sid"].isNotNull() & (d["day"] > F.date_sub(F.col("r.day"), 30)))
 
     def r(c: str) -> Column:
         return F.col(f"r.{c}")
@@ -212,28 +242,34 @@ def doc_customer_30d(spark: SparkSession, base: str) -> DataFrame:
         F.lit("customer_30d").alias("doc_type"), "customer_id", r("day").alias("day"), text.alias("text"),
         r("total_revenue_30d").alias("total_revenue_30d"), r("active_days_30d").alias("active_days_30d"),
         wow.alias("week_on_week_change_pct"), r("churn_flag").alias("churn_flag"),
+        F.transform(cited, lambda d: d["sid"]).alias("evidence_sids"),
     )
 
 
 def doc_domain_daily(spark: SparkSession, base: str, top: int = 5, salt: int = 64) -> DataFrame:
-    """One document per domain and day: totals, top regions and the top records by amount.
+    """One document per domain and day: totals, customer segments, top regions and the top records by amount.
 
     The top records are found in two steps (per salted slice, then per day), so
     a busy day is never sorted as a whole in one task.
     """
     rows = conform.customer_timeline_rows(spark, base).withColumn("day", F.to_date("event_time"))
-    region = gold.latest_registrations(silver.valid(spark, base, "silver_crm_registrations")).select(
-        customer_id(F.col("phone_number")).alias("customer_id"), "region").where(F.col("customer_id").isNotNull())
-    region = region.groupBy("customer_id").agg(F.min("region").alias("region"))
-    rows = rows.join(region, "customer_id", "left")
-    totals = rows.groupBy("domain", "day").agg(
-        F.count(F.lit(1)).alias("events"), F.count_distinct("customer_id").alias("customers"),
-        F.sum(F.col("amount").cast("decimal(18,2)")).cast("double").alias("amount"),
-    )
-    reg = rows.groupBy("domain", "day", "region").agg(F.count(F.lit(1)).alias("n"))
-    wr = Window.partitionBy("domain", "day").orderBy(F.desc("n"), F.asc_nulls_last("region"))
-    top_regions = reg.withColumn("_r", F.row_number().over(wr)).where(F.col("_r") <= 3).groupBy("domain", "day").agg(
-        F.array_sort(F.collect_list(F.struct("_r", "region"))).alias("_tr"))
+    profile = gold.latest_registrations(silver.valid(spark, base, "silver_crm_registrations")).select(
+        customer_id(F.col("phone_number")).alias("customer_id"), "region", "behavior_profile")
+    profile = profile.where(F.col("customer_id").isNotNull()).groupBy("customer_id").agg(
+        F.min("region").alias("region"), F.min("behavior_profile").alias("segment"))
+    # Summed per customer before the join, so a busy customer is one row a day there.
+    daily = rows.groupBy("customer_id", "domain", "day").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("amount").cast("decimal(18,2)")).alias("amount")).join(profile, "customer_id", "left")
+    totals = daily.groupBy("domain", "day").agg(
+        F.sum("n").alias("events"), F.count(F.lit(1)).alias("customers"), F.sum("amount").cast("double").alias("amount"))
+
+    def leaders(column: str, name: str, k: int) -> DataFrame:
+        """The ``k`` values of ``column`` with most events per domain and day, with their events and customers."""
+        per = daily.groupBy("domain", "day", column).agg(F.sum("n").alias("n"), F.count(F.lit(1)).alias("customers"))
+        w = Window.partitionBy("domain", "day").orderBy(F.desc("n"), F.asc_nulls_last(column))
+        best = per.withColumn("_r", F.row_number().over(w)).where(F.col("_r") <= k)
+        return best.groupBy("domain", "day").agg(F.array_sort(F.collect_list(F.struct("_r", column, "n", "customers"))).alias(name))
+
     order = [F.desc_nulls_last("amount"), F.asc_nulls_last("sid")]
     records = rows.where(F.col("sid").isNotNull()).groupBy("domain", "day", "sid").agg(F.max("amount").alias("amount"))
     salted = records.withColumn("_s", F.pmod(F.xxhash64("sid"), F.lit(salt)))
@@ -242,29 +278,48 @@ def doc_domain_daily(spark: SparkSession, base: str, top: int = 5, salt: int = 6
     second = first.withColumn("_r", F.row_number().over(Window.partitionBy("domain", "day").orderBy(*order)))
     top_sids = second.where(F.col("_r") <= top).groupBy("domain", "day").agg(
         F.array_sort(F.collect_list(F.struct("_r", "sid"))).alias("_ts"))
-    j = totals.join(top_regions, ["domain", "day"], "left").join(top_sids, ["domain", "day"], "left")
+    tables = [t.withColumn("day", F.coalesce("day", no_day())) for t in (
+        totals, leaders("region", "_tr", 3), leaders("segment", "_sg", 10), top_sids)]
+    j = reduce(lambda a, b: a.join(b, ["domain", "day"], "left"), tables).withColumn("day", F.nullif("day", no_day()))
+    segments = F.transform("_sg", lambda x: F.struct(
+        F.coalesce(x["segment"], F.lit("unknown")).alias("segment"), x["n"].alias("events"), x["customers"].alias("customers")))
     sids = F.transform(F.coalesce("_ts", F.array()), lambda x: x["sid"])
     regions = F.transform(F.coalesce("_tr", F.array()), lambda x: F.coalesce(x["region"], F.lit("unknown")))
     text = F.format_string(
-        "%s on %s: %d events from %d customers, amount %s. Top regions: %s. Top records: %s.",
-        F.initcap("domain"), F.date_format("day", "yyyy-MM-dd"), F.col("events"), F.col("customers"),
-        _amount_text(F.col("amount")), F.array_join(regions, ", "), F.array_join(sids, ", "),
+        "%s on %s: %d events from %d customers, amount %s. Segments: %s. Top regions: %s. Top records: %s.",
+        F.initcap("domain"), F.coalesce(F.date_format("day", "yyyy-MM-dd"), F.lit("an undated day")), F.col("events"), F.col("customers"),
+        _amount_text(F.col("amount")),
+        F.array_join(F.transform(segments, lambda s: F.format_string("%s %d", s["segment"], s["events"])), ", "),
+        F.array_join(regions, ", "), F.array_join(sids, ", "),
     )
     return j.select(
         F.concat(F.lit("domain_daily_"), F.col("domain"), F.lit("_"),
                  F.coalesce(F.date_format("day", "yyyy-MM-dd"), F.lit("undated"))).alias("doc_id"),
         F.lit("domain_daily").alias("doc_type"), "domain", "day", text.alias("text"),
-        sids.alias("evidence_sids"), "events", "customers", "amount",
+        sids.alias("evidence_sids"), "events", "customers", "amount", segments.alias("segments"),
     )
 
 
+def cite(found: DataFrame, rows: DataFrame, keys: list[str], slices: int = 8) -> DataFrame:
+    """Add ``evidence_sids`` to each finding: the smallest sid in each of ``slices`` slices of its rows."""
+    named = [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_{k}") for k in keys]
+    names = [f"_{k}" for k in keys]
+    some = rows.where(F.col("sid").isNotNull()).groupBy(*named, F.pmod(F.xxhash64("sid"), F.lit(slices)).alias("_slice")).agg(
+        F.min("sid").alias("sid"))
+    lists = some.groupBy(*names).agg(F.array_sort(F.collect_list("sid")).alias("evidence_sids"))
+    return found.select("*", *named).join(lists, names, "left").drop(*names).withColumn(
+        "evidence_sids", F.coalesce("evidence_sids", no_sids()))
+
+
 def doc_incident(spark: SparkSession, base: str) -> DataFrame:
     """One document per detected incident with type, severity and evidence."""
 
     def day() -> Column:
         return F.date_format("day", "yyyy-MM-dd")
 
-    empty = F.array().cast("array<string>")
+    failures = incidents.billing_attempts(spark, base).where("_f")
+    low = F.col("mos_score") < 2.0
+    poor = incidents.cell_samples(spark, base).where(~F.col("handover_success") | low)
     parts = [
         incidents.incident_fraud(spark, base).select(
             F.concat(F.lit("incident_fraud_"), F.col("fraud_indicator"), F.lit("_"), day()).alias("doc_id"),
@@ -272,20 +327,20 @@ def doc_incident(spark: SparkSession, base: str) -> DataFrame:
             F.format_string("%d %s events from %d customers, max risk %d.", F.col("events"),
                             F.col("fraud_indicator"), F.col("customers"), F.col("max_risk_score")).alias("text"),
             F.col("evidence_sids")),
-        incidents.incident_billing(spark, base).select(
+        cite(incidents.incident_billing(spark, base), failures, ["domain", "payment_method", "day"]).select(
             F.concat(F.lit("incident_billing_"), F.col("domain"), F.lit("_"),
                      F.coalesce(F.col("payment_method"), F.lit("unknown")), F.lit("_"), day()).alias("doc_id"),
             F.lit("billing").alias("incident_type"), "day",
             F.when(F.col("failure_rate") > 0.5, "critical").otherwise("high").alias("severity"),
             F.format_string("%s via %s failed %d of %d times.", F.col("domain"),
                             F.coalesce(F.col("payment_method"), F.lit("unknown")), F.col("failures"),
-                            F.col("attempts")).alias("text"), empty.alias("evidence_sids")),
-        incidents.incident_support_spike(spark, base).select(
+                            F.col("attempts")).alias("text"), "evidence_sids"),
+        cite(incidents.incident_support_spike(spark, base), incidents.new_tickets(spark, base), ["day"]).select(
             F.concat(F.lit("incident_support_spike_"), day()).alias("doc_id"),
             F.lit("support_spike").alias("incident_type"), "day", F.lit("medium").alias("severity"),
             F.format_string("%d new tickets against a baseline of %.1f.", F.col("volume"), F.col("baseline"))
-            .alias("text"), empty.alias("evidence_sids")),
-        incidents.incident_outage(spark, base).select(
+            .alias("text"), "evidence_sids"),
+        cite(incidents.incident_outage(spark, base), poor, ["cell_site_id", "day"]).select(
             F.concat(F.lit("incident_outage_"), F.coalesce("cell_site_id", F.lit("unknown")), F.lit("_"),
                      F.coalesce(day(), F.lit("undated"))).alias("doc_id"),
             F.lit("outage").alias("incident_type"), "day", F.lit("high").alias("severity"),
@@ -293,7 +348,7 @@ def doc_incident(spark: SparkSession, base: str) -> DataFrame:
                             F.coalesce("cell_site_id", F.lit("unknown")), F.col("samples"),
                             F.coalesce(F.format_number("handover_failure_rate", 2), F.lit("n/a")),
                             F.coalesce(F.format_number("low_mos_share", 2), F.lit("n/a"))).alias("text"),
-            empty.alias("evidence_sids")),
+            "evidence_sids"),
         incidents.incident_security(spark, base).select(
             F.concat(F.lit("incident_security_"), F.col("customer_id"), F.lit("_"), day()).alias("doc_id"),
             F.lit("security").alias("incident_type"), "day", "severity",
@@ -335,13 +390,13 @@ def doc_corpus(spark: SparkSession, base: str) -> DataFrame:
         doc_incident(spark, base), kpis,
     ]
     out = stack([p.select(*[c for c in common if c in p.columns]) for p in parts])
-    return out.select(*common).withColumn("evidence_sids", F.coalesce("evidence_sids", F.array().cast("array<string>")))
+    return out.select(*common).withColumn("evidence_sids", F.coalesce("evidence_sids", no_sids()))
 
 
 def evidence_audit(spark: SparkSession, base: str, threshold: float = 0.95) -> DataFrame:
     """Per document type: documents citing at least one sid, and the share whose sids all exist."""
     corpus = doc_corpus(spark, base).where(F.col("doc_type") != "kpi_explainer")
-    known = stack([read_feed(spark, base, f).select("sid") for f in CUSTOMER_FEEDS]).where(
+    known = stack([read_feed(spark, base, f).select("sid") for f in EVENT_FEEDS]).where(
         F.col("sid").isNotNull()).distinct().withColumn("_known", F.lit(1))
     cited = corpus.select("doc_id", "doc_type", F.explode_outer("evidence_sids").alias("sid"))
     checked = cited.join(known, "sid", "left").groupBy("doc_id", "doc_type").agg(

@@ -111,9 +111,25 @@ MARTS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
 }
 
 
+# Attributes of the calendar that any mart with a day can be grouped by.
+CALENDAR: dict[str, Callable[[Column], Column]] = {
+    "year": F.year,
+    "quarter": F.quarter,
+    "month": lambda day: F.trunc(day, "month"),
+    "month_name": lambda day: F.date_format(day, "MMMM"),
+    "week_of_year": F.weekofyear,
+    "day_of_week": F.dayofweek,
+    "day_name": lambda day: F.date_format(day, "EEEE"),
+    "is_weekend": lambda day: F.dayofweek(day).isin(1, 7),
+}
+
+
 def metric_frame(mart: DataFrame, mart_name: str, metrics: list[str], by: list[str] | None = None,
                  start: str | None = None, end: str | None = None) -> DataFrame:
-    """Named metrics of one mart, grouped by ``by``, within [start, end] on the mart's day."""
+    """Named metrics of one mart, grouped by ``by``, within [start, end] on the mart's day.
+
+    ``by`` names columns of the mart or, where it has none of that name, attributes of its day.
+    """
     for m in metrics:
         if METRICS[m].mart != mart_name:
             raise ValueError(f"metric {m} is defined on {METRICS[m].mart}, not {mart_name}")
@@ -123,7 +139,7 @@ def metric_frame(mart: DataFrame, mart_name: str, metrics: list[str], by: list[s
     if end is not None:
         mart = mart.where(day <= F.lit(end).cast("date"))
     aggs = [METRICS[m].expression().alias(m) for m in metrics]
-    return mart.groupBy(*(by or [])).agg(*aggs)
+    return mart.groupBy(*[c if c in mart.columns else CALENDAR[c](day).alias(c) for c in by or []]).agg(*aggs)
 
 
 def metric_query(spark: SparkSession, base: str, mart: str = "payment_analytics",
@@ -143,9 +159,8 @@ def metrics_customer(spark: SparkSession, base: str) -> DataFrame:
 
 def metrics_revenue(spark: SparkSession, base: str) -> DataFrame:
     """Revenue metrics by service per calendar month."""
-    dr = gold.daily_revenue(spark, base).withColumn("month", F.trunc("date", "month"))
     m = ["revenue", "call_revenue", "sms_revenue", "roaming_revenue", "recharge_revenue"]
-    return metric_frame(dr, "daily_revenue", m, ["month"])
+    return metric_frame(gold.daily_revenue(spark, base), "daily_revenue", m, ["month"])
 
 
 def metrics_usage(spark: SparkSession, base: str) -> DataFrame:

@@ -13,7 +13,7 @@ from telcolake.operators.spine import stack
 from telcolake.plans import dims, gold
 from telcolake.session import checkpoint_dir
 from telcolake.sources import sinks
-from telcolake.sources.tables import read_feed
+from telcolake.sources.tables import feed_path, read_feed
 
 
 def scratch_path(spark: SparkSession, name: str) -> str:
@@ -88,9 +88,9 @@ def gold_sql(spark: SparkSession, base: str, query: str = DEFAULT_GOLD_SQL) -> D
     return spark.sql(query)
 
 
-def compact_landing_frame(calls: DataFrame, path: str) -> DataFrame:
+def compact_landing_frame(calls: DataFrame, path: str, row_bytes: float) -> DataFrame:
     """Rewrite landing rows as large Parquet files under year=/month=/day= and read them back."""
-    sinks.compact(calls, path)
+    sinks.compact(calls, path, row_bytes)
     back = calls.sparkSession.read.parquet(path)
     return back.select(*calls.columns, F.col("year").cast("int"), F.col("month").cast("int"),
                        F.col("day").cast("int"))
@@ -98,7 +98,9 @@ def compact_landing_frame(calls: DataFrame, path: str) -> DataFrame:
 
 def compact_landing(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:
     """Compact the call landing feed into day folders of large files."""
-    return compact_landing_frame(read_feed(spark, base, "call_records"), path or scratch_path(spark, "compact"))
+    calls = read_feed(spark, base, "call_records")
+    row_bytes = sinks.folder_bytes(spark, feed_path(base, "call_records")) / max(1, calls.count())
+    return compact_landing_frame(calls, path or scratch_path(spark, "compact"), row_bytes)
 
 
 def schema_evolving_append(spark: SparkSession, base: str, path: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
@@ -89,8 +89,8 @@ def quarantine_sink(validated: DataFrame, path: str, batch_id: str) -> None:
 
 
 def parquet_mirror(df: DataFrame, path: str) -> None:
-    """Overwrite a plain Parquet copy (for tools that read files, not tables)."""
-    df.write.mode("overwrite").parquet(path)
+    """Write a plain Parquet copy to a new folder (for tools that read files, not tables)."""
+    df.write.mode("error").parquet(path)
 
 
 def partitioned_sink(df: DataFrame, path: str, keys: list[str]) -> None:
@@ -146,28 +146,35 @@ def append_evolving(df: DataFrame, path: str) -> DataFrame:
     return spark.read.option("mergeSchema", True).parquet(path)
 
 
-def compact(df: DataFrame, path: str, target_bytes: int = 128 * 1024 * 1024,
-            row_bytes: int = 300) -> None:
+def folder_bytes(spark: SparkSession, path: str) -> int:
+    """Size of all files under a folder."""
+    jpath, fs = _fs(spark, path)
+    return int(fs.getContentSummary(jpath).getLength())
+
+
+def compact(df: DataFrame, path: str, row_bytes: float, target_bytes: int = 110 * 1024 * 1024) -> None:
     """Rewrite rows as large Parquet files under year=/month=/day= folders of ``landed_at``.
 
-    Rows are range-partitioned on (day, arrival) into as many slices as the
-    data needs, so a busy day is spread over several tasks instead of one, and
-    each task writes contiguous rows of a single folder at a time;
-    ``maxRecordsPerFile`` caps a file near ``target_bytes`` (estimated from
-    ``row_bytes`` per row).
+    Each day is cut into equal files of at most ``target_bytes`` and, if it
+    needs more than one, at least half of that; ``row_bytes`` is what a row
+    takes in the files it comes from.  One task writes one file, so a busy day
+    is spread over many.
     """
-    dated = (
-        df.withColumn("year", F.year("landed_at"))
-        .withColumn("month", F.month("landed_at"))
-        .withColumn("day", F.dayofmonth("landed_at"))
-    )
-    rows = dated.count()
-    slices = max(1, -(-rows * row_bytes // target_bytes))
+    day = F.coalesce(F.to_date("landed_at"), F.lit("0001-01-01").cast("date"))
+    dated = df.select("*", F.year("landed_at").alias("year"), F.month("landed_at").alias("month"),
+                      F.dayofmonth("landed_at").alias("day"), day.alias("_day"))
+    sizes = dated.groupBy("_day").agg(F.ceil(F.count(F.lit(1)) * row_bytes / target_bytes).cast("int").alias("_files"))
+    # One row per day: small enough for one ordered window.
+    before = Window.orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    slots = sizes.withColumn("_first", F.coalesce(F.sum("_files").over(before), F.lit(0)))
+    files = sizes.agg(F.sum("_files")).first()[0] or 1
+    slot = F.col("_first") + F.pmod(F.xxhash64("sid", "timestamp", "landed_at"), F.col("_files"))
+    placed = dated.join(slots, "_day").withColumn("_slot", slot.cast("int"))
     (
-        dated.repartitionByRange(slices, "year", "month", "day", "landed_at")
+        placed.repartitionById(files, "_slot")
         .sortWithinPartitions("year", "month", "day", "landed_at")
+        .drop("_day", "_files", "_first", "_slot")
         .write.mode("error")
-        .option("maxRecordsPerFile", max(1, target_bytes // row_bytes))
         .partitionBy("year", "month", "day")
         .parquet(path)
     )

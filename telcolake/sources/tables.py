@@ -10,8 +10,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from telcolake.sources.schemas import FEEDS
+from telcolake.sources.schemas import FEED_FOLDER, FEEDS, LANDING
 
 
 def feed_path(base: str, name: str) -> str:
@@ -38,21 +39,22 @@ def bronze_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
         .option("multiLine", True)
         .option("recursiveFileLookup", True)
         .json(path)
-        .withColumn("source_file", _file_path())
+        .withColumn("source_file", F.col("_metadata.file_path"))
     )
 
 
+def read_json_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
+    """One feed from its raw JSON files, with the columns of its landing table; a file's own time is its arrival."""
+    schema = FEEDS[name].removesuffix(f", {LANDING}")
+    rows = bronze_scan(spark, os.path.join(base, FEED_FOLDER[name]), schema)
+    return rows.withColumn("landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
+
+
 def snapshot_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """Read a full dimension snapshot stored as one JSON array."""
     return spark.read.schema(schema).option("multiLine", True).json(path)
 
 
-def _file_path():
-    from pyspark.sql import functions as F
-
-    return F.col("_metadata.file_path")
-
-
 def table_scan(spark: SparkSession, path: str) -> DataFrame | None:
     """Read a Parquet table if it exists, else None."""
     jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)

@@ -2,8 +2,8 @@
 
 Three steps narrow the text down.  Minimisers of all windows are counted, and
 only runs of windows whose minimiser a second document has go on.  Equal runs
-are collapsed.  Where different runs meet in one bucket, suffix arrays over
-their text find the windows that they share.
+are collapsed.  Where different runs meet in one bucket, their text travels
+there, and suffix arrays over it find the windows that they share.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from telcolake.llm.passages import covered
-from telcolake.llm.rows import map_batches, read_table, row_identity, scratch_table
+from telcolake.llm.rows import map_batches, read_table, row_identity, scratch_table, whole_groups
 from telcolake.llm.suffixes import suffix_array
 from telcolake.llm.superkmers import Runs, mix, window_runs
 from telcolake.session import reliable_checkpoint
@@ -26,6 +26,7 @@ from telcolake.session import reliable_checkpoint
 GRAM = 24
 SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 CHUNK = 1 << 16
+CROWD = 1 << 14
 DOC = ["_id_hash", "_text_hash"]
 LAST = (1 << 63) - 1
 
@@ -140,72 +141,105 @@ def equal_windows(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray, n
     return text, order - (ends - sizes)[text], number
 
 
-def _windows_by_class(docs: DataFrame, asked: DataFrame, k: int) -> DataFrame:
-    """Every window of the ``asked`` runs with 128 bits that name its bytes.
+def earlier_offsets(runs: pa.Table, k: int) -> pa.Table:
+    """Offsets of windows in each run's ``text`` that a run with a smaller ``low`` has as well."""
+    low = runs["low"].to_numpy()
+    text, offset, number = equal_windows(runs["text"].to_pylist(), k)
+    begins = np.flatnonzero(np.append(True, number[1:] != number[:-1]))[: len(number)]
+    first = np.minimum.reduceat(low[text], begins) if len(number) else low[:0]
+    gone = first[number - 1] < low[text]
+    order = np.lexsort((offset[gone], text[gone]))
+    text, offset = text[gone][order], offset[gone][order]
+    cuts = np.flatnonzero(np.append(True, text[1:] != text[:-1]))[: len(text)]
+    lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(text)), pa.int32()), pa.array(offset, pa.int32()))
+    found = runs.select(["bucket", "digest"]).take(pa.array(text[cuts]))
+    return found.append_column("offsets", lists)
 
-    Runs that follow each other in a document are read as one stretch of text,
-    and stretches go through suffix arrays together.
-    """
 
-    def solve(held: list[tuple[bytes, list[dict]]]) -> pa.Table:
-        text, offset, number = equal_windows([h[0] for h in held], k)
-        first = np.flatnonzero(np.append(True, number[1:] != number[:-1]))[: len(number)]
-        names = [xxhash.xxh3_128_digest(held[t][0][o : o + k]) for t, o in zip(text[first].tolist(), offset[first].tolist())]
-        place = np.lexsort((offset, text))
-        runs = [r for h in held for r in h[1]]
-        sizes = np.array([r["windows"] for r in runs])
-        columns = {n: np.repeat(np.array([r[n] for r in runs], dtype=np.int64), sizes) for n in ("bucket", "digest", "low")}
-        within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        return pa.table({**columns, "offset": within.astype(np.int32), "window": pa.array(names, pa.binary()).take(pa.array(number[place] - 1))})
-
-    def run(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+def _texts_of_runs(docs: DataFrame, asked: DataFrame, k: int) -> DataFrame:
+    """The bytes of each of the ``asked`` runs, a packed string of windows."""
+
+    def run(batch: pa.RecordBatch) -> pa.Table:
+        rows = [(r, text.as_py()) for text, wanted in zip(batch.column(0), batch.column(1)) for r in wanted.as_py()]
+        return pa.table({
+            **{c: pa.array([r[c] for r, _ in rows], pa.int64()) for c in ("bucket", "digest", "low", "texts")},
+            "text": pa.array([t[r["start"] : r["start"] + r["windows"] + k - 1] for r, t in rows], pa.binary()),
+        })
+
+    lists = asked.groupBy(*DOC).agg(F.collect_list(F.struct("start", "windows", "bucket", "digest", "low", "texts")).alias("asked"))
+    # Repeated rows hold the same text, so one of them is enough.
+    texts = docs.select(*DOC, F.col("text").cast("binary").alias("text")).join(lists, DOC).dropDuplicates(DOC).select("text", "asked")
+    return map_batches(texts, run, "bucket long, digest long, low long, texts long, text binary")
+
+
+def _earlier_within_buckets(packed: DataFrame, k: int) -> DataFrame:
+    """``offsets`` of earlier windows per run, by suffix arrays over whole buckets."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
-        for text, wanted in zip(batch.column(0), batch.column(1)):
-            value, stretch = text.as_py(), []
-            runs = sorted({r["start"]: r for r in wanted.as_py()}.values(), key=lambda r: r["start"])
-            for r, after in zip(runs, [*runs[1:], None]):
-                stretch.append(r)
-                end = r["start"] + r["windows"]
-                if after is None or after["start"] != end:
-                    held.append((value[stretch[0]["start"] : end + k - 1], stretch))
-                    size, stretch = size + len(held[-1][0]), []
+        for table in whole_groups(batches, ["bucket"]):
+            held.append(table)
+            size += pc.sum(pc.binary_length(table["text"])).as_py()
             if size >= CHUNK:
-                yield solve(held)
+                yield from earlier_offsets(pa.concat_tables(held), k).to_batches()
                 held, size = [], 0
         if held:
-            yield solve(held)
+            yield from earlier_offsets(pa.concat_tables(held), k).to_batches()
 
-    lists = asked.groupBy(*DOC).agg(F.collect_list(F.struct("start", "windows", "bucket", "digest", "low")).alias("asked"))
-    texts = docs.select(*DOC, F.col("text").cast("binary").alias("text")).join(lists, DOC).select("text", "asked")
-    return map_batches(texts, run, "bucket long, digest long, low long, offset int, window binary")
+    sent = packed.select("bucket", "digest", "low", "text").repartition("bucket").sortWithinPartitions("bucket")
+    return sent.mapInArrow(run, "bucket long, digest long, offsets array<int>")
 
 
-def earlier_windows(docs: DataFrame, k: int) -> DataFrame:
-    """For each document: ``marks``, a list of (start, windows, offsets) of windows that a smaller id has as well."""
+def _earlier_by_name(packed: DataFrame, k: int) -> DataFrame:
+    """The same for buckets of very many texts: each window is compared by 128 bits that name it."""
+
+    def run(batch: pa.RecordBatch) -> pa.Table:
+        texts = batch.column(3).to_pylist()
+        sizes = np.array([len(t) - k + 1 for t in texts], dtype=np.int64)
+        owner = pa.array(np.repeat(np.arange(len(texts)), sizes))
+        return pa.table({
+            **{c: batch.column(i).take(owner) for i, c in enumerate(("bucket", "digest", "low"))},
+            "offset": pa.array([o for n in sizes.tolist() for o in range(n)], pa.int32()),
+            "window": pa.array([xxhash.xxh3_128_digest(t[o : o + k]) for t in texts for o in range(len(t) - k + 1)], pa.binary()),
+        })
+
+    windows = map_batches(packed.select("bucket", "digest", "low", "text"), run,
+                          "bucket long, digest long, low long, offset int, window binary")
+    firsts = windows.groupBy("window").agg(F.min("low").alias("first"))
+    return windows.join(firsts, "window").where("first < low").groupBy("bucket", "digest").agg(F.collect_list("offset").alias("offsets"))
+
+
+def earlier_windows(docs: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
+    """For each document: ``marks``, a list of (start, windows, offsets) of windows that a smaller id has as well.
+
+    Equal runs are judged once, for the smallest id that has them: all others
+    lose the whole run (``offsets`` is null), and that one loses the windows
+    that another run of its bucket has from a smaller id still.
+    """
     with scratch_table(_shared_runs(docs, k)) as runs:
         texts = runs.groupBy("bucket", "digest").agg(F.min("rank").alias("low"), *(F.first(c).alias(c) for c in (*DOC, "start", "windows")))
-        kinds = runs.groupBy("bucket").agg(F.min("digest").alias("least"), F.max("digest").alias("most"))
-        judged = reliable_checkpoint(texts.join(kinds, "bucket"))
-        windows = reliable_checkpoint(_windows_by_class(docs, judged.where("least <> most"), k))
-        firsts = windows.groupBy("window").agg(F.min("low").alias("first"))
-        shared = windows.join(firsts, "window").groupBy("bucket", "digest").agg(F.collect_list(F.struct("offset", "first")).alias("firsts"))
-        known = judged.select("bucket", "digest", "low").join(shared, ["bucket", "digest"], "left")
-        found = runs.join(known, ["bucket", "digest"]).where("rank > low or firsts is not null")
-        offsets = F.when(F.col("firsts").isNotNull(), F.expr("transform(filter(firsts, f -> f.first < rank), f -> f.offset)"))
-        marks = found.withColumn("offsets", offsets).where("offsets is null or size(offsets) > 0")
+        judged = reliable_checkpoint(texts)
+        crowds = judged.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
+        packed = reliable_checkpoint(_texts_of_runs(docs, judged.join(crowds, "bucket"), k))
+        partly = _earlier_within_buckets(packed.where(F.col("texts") <= crowd), k).union(
+            _earlier_by_name(packed.where(F.col("texts") > crowd), k))
+        known = judged.select("bucket", "digest", "low").join(partly, ["bucket", "digest"], "left")
+        found = runs.join(known, ["bucket", "digest"]).where("rank > low or offsets is not null")
+        marks = found.withColumn("offsets", F.expr("if(rank > low, null, offsets)"))
         return reliable_checkpoint(marks.groupBy(*DOC).agg(F.collect_list(F.struct("start", "windows", "offsets")).alias("marks")))
 
 
-def drop_earlier_strings(docs: DataFrame, k: int = 50) -> DataFrame:
+def drop_earlier_strings(docs: DataFrame, k: int = 50, crowd: int = CROWD) -> DataFrame:
     """``row`` (the document as it came), ``kept`` (its remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if a string of ``k`` bytes over it also starts in a document
     with a smaller id; ``n_spans`` counts the runs of removed bytes.  Null texts
     count as empty.  A null id is larger than any other; rows with equal ids
-    take nothing from each other.
+    take nothing from each other.  Buckets of more than ``crowd`` different texts
+    are spread over tasks window by window.
     """
     named = docs.select(F.struct("*").alias("row"), "doc_id", "text", *row_identity(F.col("doc_id"), F.col("text")))
-    marks = earlier_windows(named, k)
+    marks = earlier_windows(named, k, crowd)
 
     def run(batch: pa.RecordBatch) -> pa.Table:
         made = []

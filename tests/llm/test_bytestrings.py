@@ -42,9 +42,11 @@ def test_matches_brute_force(spark, documents):
         parts = [rng.choice(passages) if rng.random() < 0.5 else "".join(rng.choices("abcdefgh ", k=rng.randint(1, 150))) for _ in range(4)]
         rows.append((rng.choice([1000 - i, 2000 + i]), "".join(parts)))
     docs = documents(rows).selectExpr("*", "1 as rank", "2 as row", "3 as part")
-    got = sorted(((r.row.doc_id, r.row.text, r.kept, r.n_removed, r.n_spans) for r in drop_earlier_strings(docs).collect()), key=str)
     want = sorted(((*row, *made) for row, made in zip(rows, plain(rows, 50))), key=str)
-    assert [(a[0], a[1], bytes(a[2]), *a[3:]) for a in got] == want
+    for crowd in (1 << 14, 2):
+        kept = drop_earlier_strings(docs, crowd=crowd).collect()
+        got = sorted(((r.row.doc_id, r.row.text, r.kept, r.n_removed, r.n_spans) for r in kept), key=str)
+        assert [(a[0], a[1], bytes(a[2]), *a[3:]) for a in got] == want
     assert drop_earlier_strings(docs.limit(0)).count() == 0
 
 

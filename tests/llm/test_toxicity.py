@@ -55,6 +55,17 @@ def test_odd_rows_and_missing_labels(spark, documents):
     assert score_toxicity(docs.limit(0), ToxicityModel([], fit_toxicity(docs, labels).trees)).count() == 0
 
 
+def test_terms_are_learned_when_half_the_labels_are_toxic(spark, documents):
+    # The texts and the abusive word are made up for the test.
+    rng = random.Random(3)
+    words = [f"word{chr(97 + i)}{chr(97 + j)}" for i in range(20) for j in range(20)]
+    texts = [[*rng.sample(words, 9), "grubnok" if i % 2 else "neighbour"] for i in range(200)]
+    docs = documents([(i, " ".join(rng.sample(t, 10))) for i, t in enumerate(texts)])
+    model = fit_toxicity(docs, spark.createDataFrame([(i, i % 2) for i in range(200)], "doc_id long, toxic int"))
+    assert model.terms == ("grubnok",)
+    assert all((r.toxicity > 0.5) == (r.row.doc_id % 2 == 1) for r in score_toxicity(docs, model).collect())
+
+
 def test_held_out_accuracy(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{base}/labels.parquet")

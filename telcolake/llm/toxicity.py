@@ -26,8 +26,8 @@ QUOTED = 0.25
 CROWDED = 0.25
 
 
-def learn_terms(sample: DataFrame, most: int = 400, evidence: float = 11.0, ratio: float = 3.0) -> list[tuple[str, float]]:
-    """At most ``most`` words that mark toxic documents, strongest first, with their log-odds.
+def learn_terms(sample: DataFrame, evidence: float = 11.0, ratio: float = 3.0) -> list[tuple[str, float]]:
+    """All words that mark toxic documents, strongest first, with their log-odds.
 
     A word counts once for each pair of neighbours that it has, so the copies
     of one text add nothing.  ``evidence`` is the least gain in log-likelihood
@@ -54,7 +54,7 @@ def learn_terms(sample: DataFrame, most: int = 400, evidence: float = 11.0, rati
     gain = F.col("bad") * F.log(F.col("bad") / (F.col("n") * share)) + F.when(good > 0, good * F.log(good / (F.col("n") * (1 - share)))).otherwise(0.0)
     odds = F.log((F.col("bad") + 0.5) / (good + 0.5)) + float(np.log((1 - share) / share))
     found = counts.where(F.col("bad") * (1 - share) > ratio * good * share).withColumn("gain", gain).where(F.col("gain") >= evidence)
-    return [(r.word, r.odds) for r in found.orderBy(F.desc("gain"), "word").limit(most).select("word", odds.alias("odds")).collect()]
+    return [(r.word, r.odds) for r in found.orderBy(F.desc("gain"), "word").select("word", odds.alias("odds")).collect()]
 
 
 def context_scores(points: np.ndarray, places: np.ndarray, first: np.ndarray, last: np.ndarray) -> np.ndarray:

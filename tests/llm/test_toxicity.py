@@ -8,7 +8,7 @@ import random
 import numpy as np
 
 from telcolake.llm.lexicon import build_matcher
-from telcolake.llm.toxicity import ToxicityModel, document_toxicity, fit_toxicity, score_toxicity, text_features
+from telcolake.llm.toxicity import ToxicityModel, document_toxicity, fit_toxicity, learn_terms, score_toxicity, text_features
 
 
 def edits(a: str, b: str) -> int:
@@ -66,6 +66,14 @@ def test_terms_are_learned_when_half_the_labels_are_toxic(spark, documents):
     assert all((r.toxicity > 0.5) == (r.row.doc_id % 2 == 1) for r in score_toxicity(docs, model).collect())
 
 
+def test_every_term_with_enough_evidence_is_kept(spark):
+    # The words and labels are made up for the test.
+    rng = random.Random(4)
+    words = [[f"{kind}{i}" for i in range(450)] for kind in ("mild", "rude")]
+    sample = spark.createDataFrame([(" ".join(rng.sample(words[i % 2], 450)), i % 2) for i in range(80)], "text string, label int")
+    assert {t for t, _ in learn_terms(sample)} == set(words[1])
+
+
 def test_held_out_accuracy(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = spark.read.parquet(f"{base}/labels.parquet")

@@ -35,6 +35,11 @@ def lift(x: np.ndarray, longest: float) -> np.ndarray:
     return np.append(x, np.sqrt(np.maximum(longest**2 - (x**2).sum(axis=1, keepdims=True), 0)), axis=1)
 
 
+def facing(q: np.ndarray, longest: float) -> np.ndarray:
+    """Queries among lifted vectors, equally long too: their length does not change which products are largest."""
+    return np.append(q * (longest / np.sqrt((q**2).sum(axis=1, keepdims=True))), np.zeros((len(q), 1)), axis=1)
+
+
 def distances(x: np.ndarray, y: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum((x**2).sum(axis=1)[:, None] + (y**2).sum(axis=1) - 2 * x @ y.T, 0))
 
@@ -76,6 +81,26 @@ class Centres:
         return best, seen[rows, best].astype(float)
 
 
+def lists_to_open(centres: Centres, x: np.ndarray, reach: float, held: np.ndarray, need: int, beam: int) -> tuple[np.ndarray, ...]:
+    """Rows of ``x``, the lists that each opens, and their places from the nearest on.
+
+    A row opens all lists up to ``reach`` times as far as its nearest one, and
+    further ones until they hold ``need`` entries; ``held`` has the entries of
+    each list.  Rows that need more than ``beam`` lists look again with twice as many.
+    """
+    best, far = centres.nearest(x, beam)
+    before = np.cumsum(held[best], axis=1) - held[best]
+    wanted = (far <= reach * far[:, :1] + 1e-12) | (before < need)
+    again = np.flatnonzero(wanted[:, -1]) if beam < len(centres.points) else np.zeros(0, dtype=int)
+    wanted[again] = False
+    row, at = np.nonzero(wanted)
+    opened = row, best[row, at], at
+    if len(again):
+        row, *rest = lists_to_open(centres, x[again], reach, held, need, 2 * beam)
+        opened = tuple(np.concatenate(c) for c in zip(opened, (again[row], *rest)))
+    return opened
+
+
 def fit_centres(sample: np.ndarray, longest: float, lists: int, rounds: int = 12) -> Centres:
     """Balanced k-means on a sample: a list that is too full looks farther away in the next round."""
     x, rng = lift(sample, longest), np.random.default_rng(0)
@@ -94,7 +119,7 @@ def fit_centres(sample: np.ndarray, longest: float, lists: int, rounds: int = 12
 
 
 def measure_reach(asking: DataFrame, distinct: DataFrame, index: DataFrame, centres: Centres, k: int, recall: float) -> tuple[float, int]:
-    """How much farther than its nearest centre a query must look to find ``recall`` of its neighbours, and how many lists that opens.
+    """How much farther than its nearest centre a query must look to find ``recall`` of its neighbours, and how many lists that opens at most in the trials.
 
     At most ``TRIALS`` queries are answered exactly over all vectors, in one scan.
     """
@@ -110,7 +135,7 @@ def measure_reach(asking: DataFrame, distinct: DataFrame, index: DataFrame, cent
     exact = map_batches(distinct.select("first", "v"), run, "trial int, first long, score double")
     exact = exact.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1)
     found = exact.join(index.select("first", "list"), "first").groupBy("trial", "first").agg(F.collect_list("list").alias("lists")).collect()
-    far = distances(np.append(q, np.zeros((len(q), 1)), axis=1), centres.points)
+    far = distances(facing(q, centres.longest), centres.points)
     far /= np.maximum(far.min(axis=1, keepdims=True), 1e-12)
     needed = [far[r.trial, r.lists].min() for r in found if r.first != own[r.trial]]
     ratio = float(np.quantile(needed, recall, method="higher")) if needed else 1.0
@@ -124,7 +149,7 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int, copies: int = 4, sprea
     candidate.  A vector goes to at most ``copies`` lists whose centres are at
     most ``spread`` times as far as its nearest one; a query opens the lists up
     to the distance ratio at which trial queries found ``recall`` of their
-    neighbours.  Centres are fitted on at most ``SAMPLE`` vectors, all vectors
+    neighbours, and more if those hold too few vectors for ``k`` answers.  Centres are fitted on at most ``SAMPLE`` vectors, all vectors
     are indexed.
 
     Equal vectors are searched as one, with their ``k + 1`` smallest ids, so
@@ -149,21 +174,32 @@ def nearest_vectors(vectors: DataFrame, is_query, k: int, copies: int = 4, sprea
     sample = matrix(distinct.orderBy("_same", "_same2").limit(SAMPLE).select("v").toArrow()["v"])
     centres = fit_centres(sample, longest, min(MOST_LISTS, count // LIST_SIZE))
 
-    def place_in_lists(frame: DataFrame, most: int, reach: float, name: str) -> DataFrame:
+    def place_in_lists(frame: DataFrame, choose, name: str) -> DataFrame:
         def run(batch: pa.RecordBatch):
             for s in slices(batch.num_rows, 1000):
                 x = matrix(batch.column(1)[s])
-                best, far = centres.nearest(lift(x, longest) if name == "first" else np.append(x, np.zeros((len(x), 1)), axis=1), max(32, most))
-                row, at = np.nonzero((far <= reach * far[:, :1] + 1e-12)[:, :most])
+                row, chosen, at = choose(x)
                 part = batch.slice(s.start, len(x)).take(pa.array(row))
-                yield pa.table({name: part.column(0), "v": part.column(1), "list": best[row, at].astype(np.int32), "place": at.astype(np.int32)})
+                yield pa.table({name: part.column(0), "v": part.column(1), "list": chosen.astype(np.int32), "place": at.astype(np.int32)})
 
         return map_batches(frame, run, f"{name} long, v array<double>, list int, place int")
 
-    index = reliable_checkpoint(place_in_lists(distinct.select("first", "v"), copies, spread, "first"))
+    def keep_in(x: np.ndarray) -> tuple[np.ndarray, ...]:
+        best, far = centres.nearest(lift(x, longest), max(32, copies))
+        row, at = np.nonzero((far <= spread * far[:, :1] + 1e-12)[:, :copies])
+        return row, best[row, at], at
+
+    index = reliable_checkpoint(place_in_lists(distinct.select("first", "v"), keep_in, "first"))
     asking = distinct.join(queries.select(*SAME).distinct(), SAME).select(F.col("first").alias("query"), "v")
     ratio, most = measure_reach(asking, distinct, index, centres, k, recall)
-    asked = reliable_checkpoint(place_in_lists(asking, most, ratio, "query"))
+    sizes, held_in = index.groupBy("list").count().toArrow(), np.zeros(len(centres.points), dtype=np.int64)
+    held_in[sizes["list"].to_numpy()] = sizes["count"].to_numpy()
+
+    def look_in(x: np.ndarray) -> tuple[np.ndarray, ...]:
+        # A vector has at most ``copies`` entries, so these hold k + 1 different ones.
+        return lists_to_open(centres, facing(x, longest), ratio, held_in, copies * (k + 1), max(32, most + 1))
+
+    asked = reliable_checkpoint(place_in_lists(asking, look_in, "query"))
     parts = index.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).cast("int").alias("parts"))
     asked_parts = asked.groupBy("list").agg(F.ceil(F.count("*") / PART_SIZE).cast("int").alias("asked_parts"))
     plan = F.broadcast(parts.join(asked_parts, "list"))  # one row per list, so MOST_LISTS at most

@@ -5,7 +5,8 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from telcolake.llm.postings import fit_centres, lift, nearest_vectors
+from telcolake.llm import postings
+from telcolake.llm.postings import distances, fit_centres, lift, lists_to_open, nearest_vectors
 from telcolake.llm.vectors import best_of_rows
 
 SCHEMA = "vec_id long, embedding array<float>, label int, v int, list string"
@@ -38,6 +39,26 @@ def test_graph_finds_the_nearest_centres():
     assert sizes.max() < 20
 
 
+def test_distance_and_contents_decide_how_many_lists_open():
+    rng = np.random.default_rng(4)
+    centres = fit_centres(rng.normal(size=(3000, 6)), 6.0, 60)
+    x, held = lift(rng.normal(size=(200, 6)), 6.0), np.full(60, 5)
+    far = distances(x, centres.points)
+    for reach, need in ((1.5, 0), (1.0, 43), (9.0, 0)):
+        row, _, at = lists_to_open(centres, x, reach, held, need, 4)
+        want = np.maximum((far <= reach * far.min(axis=1, keepdims=True)).sum(axis=1), -(-need // 5))
+        got = np.bincount(row, minlength=200)
+        assert np.mean(got == want) > 0.97 and got.max() > 8 and at.max() == got.max() - 1
+
+
+def test_small_lists_still_give_k_answers(spark, monkeypatch):
+    monkeypatch.setattr(postings, "LIST_SIZE", 3)
+    x = np.random.default_rng(5).normal(size=(600, 6))
+    table = spark.createDataFrame([(i, v.tolist(), 0, 1, "x") for i, v in enumerate(x)], SCHEMA)
+    got = nearest_vectors(table, F.col("vec_id") % 20 == 0, k=10, recall=0.01).groupBy("query_id").count().collect()
+    assert len(got) == 30 and all(r["count"] == 10 for r in got)
+
+
 def test_recall_and_ties(spark):
     rng = np.random.default_rng(2)
     middles = rng.normal(size=(30, 12))

@@ -171,13 +171,22 @@ def _amount_text(c: Column) -> Column:
     return F.format_number(F.coalesce(c, F.lit(0.0)), 2)
 
 
-def evidence_parts(rows: DataFrame, size: int) -> DataFrame:
-    """All sids of each customer and day in sorted lists of about ``size``, numbered from 0 as ``part``."""
-    sids = rows.where(F.col("sid").isNotNull()).select("customer_id", "sid", F.coalesce("day", no_day()).alias("_day")).distinct()
-    parts = sids.groupBy("customer_id", "_day").agg(F.ceil(F.count(F.lit(1)) / size).alias("_parts"))
+def sids_in_parts(rows: DataFrame, keys: list[str], size: int) -> DataFrame:
+    """All sids of each value of ``keys`` in sorted lists of about ``size``, numbered from 0 as ``part``."""
+    sids = rows.where(F.col("sid").isNotNull()).select(*keys, "sid").distinct()
+    parts = sids.groupBy(*keys).agg(F.ceil(F.count(F.lit(1)) / size).alias("_parts"))
     part = F.pmod(F.xxhash64("sid"), F.col("_parts")).cast("int").alias("part")
-    return sids.join(parts, ["customer_id", "_day"]).groupBy("customer_id", "_day", part).agg(
-        F.array_sort(F.collect_list("sid")).alias("evidence_sids"))
+    return sids.join(parts, keys).groupBy(*keys, part).agg(F.array_sort(F.collect_list("sid")).alias("evidence_sids"))
+
+
+def evidence_parts(rows: DataFrame, size: int) -> DataFrame:
+    """The sids of each customer and day in parts of about ``size``."""
+    return sids_in_parts(rows.withColumn("_day", F.coalesce("day", no_day())), ["customer_id", "_day"], size)
+
+
+def part_suffix() -> Column:
+    """What tells the ids of a document's further parts from that of the first."""
+    return F.when(F.col("part") > 0, F.concat(F.lit("_part"), F.col("part"))).otherwise("")
 
 
 def doc_customer_daily(spark: SparkSession, base: str, size: int = 1000) -> DataFrame:
@@ -206,7 +215,7 @@ def doc_customer_daily(spark: SparkSession, base: str, size: int = 1000) -> Data
     return docs.select(
         F.concat(F.lit("cust_daily_"), F.col("customer_id"), F.lit("_"), F.coalesce(
             F.date_format("day", "yyyy-MM-dd"), F.lit("undated")),
-            F.when(F.col("part") > 0, F.concat(F.lit("_part"), F.col("part"))).otherwise("")).alias("doc_id"),
+            part_suffix()).alias("doc_id"),
         F.lit("customer_daily").alias("doc_type"), "customer_id", "day", text.alias("text"),
         F.coalesce("evidence_sids", no_sids()).alias("evidence_sids"), metrics.alias("metrics_json"), risk_band(F.col("max_risk_score")).alias("risk_band"),
     )
@@ -300,19 +309,20 @@ def doc_domain_daily(spark: SparkSession, base: str, top: int = 5, salt: int = 6
     )
 
 
-def cite(found: DataFrame, rows: DataFrame, keys: list[str], slices: int = 8) -> DataFrame:
-    """Add ``evidence_sids`` to each finding: the smallest sid in each of ``slices`` slices of its rows."""
-    named = [F.coalesce(F.col(k).cast("string"), F.lit("")).alias(f"_{k}") for k in keys]
-    names = [f"_{k}" for k in keys]
-    some = rows.where(F.col("sid").isNotNull()).groupBy(*named, F.pmod(F.xxhash64("sid"), F.lit(slices)).alias("_slice")).agg(
-        F.min("sid").alias("sid"))
-    lists = some.groupBy(*names).agg(F.array_sort(F.collect_list("sid")).alias("evidence_sids"))
-    return found.select("*", *named).join(lists, names, "left").drop(*names).withColumn(
+def cite(found: DataFrame, rows: DataFrame, keys: list[str], size: int = 1000) -> DataFrame:
+    """Add ``evidence_sids``, all sids of its rows, to each finding; over ``size`` of them make several rows, told apart by ``part``."""
+    named = {f"_{k}": F.coalesce(F.col(k).cast("string"), F.lit("")) for k in keys}
+    lists = sids_in_parts(rows.withColumns(named), list(named), size)
+    return found.withColumns(named).join(lists, list(named), "left").drop(*named).withColumn(
         "evidence_sids", F.coalesce("evidence_sids", no_sids()))
 
 
 def doc_incident(spark: SparkSession, base: str) -> DataFrame:
-    """One document per detected incident with type, severity and evidence."""
+    """One document per detected incident with type, severity and every event as evidence.
+
+    A billing, support or outage incident with very many events gets several
+    rows with the same text, each with its part of the sids.
+    """
 
     def day() -> Column:
         return F.date_format("day", "yyyy-MM-dd")
@@ -329,20 +339,20 @@ def doc_incident(spark: SparkSession, base: str) -> DataFrame:
             F.col("evidence_sids")),
         cite(incidents.incident_billing(spark, base), failures, ["domain", "payment_method", "day"]).select(
             F.concat(F.lit("incident_billing_"), F.col("domain"), F.lit("_"),
-                     F.coalesce(F.col("payment_method"), F.lit("unknown")), F.lit("_"), day()).alias("doc_id"),
+                     F.coalesce(F.col("payment_method"), F.lit("unknown")), F.lit("_"), day(), part_suffix()).alias("doc_id"),
             F.lit("billing").alias("incident_type"), "day",
             F.when(F.col("failure_rate") > 0.5, "critical").otherwise("high").alias("severity"),
             F.format_string("%s via %s failed %d of %d times.", F.col("domain"),
                             F.coalesce(F.col("payment_method"), F.lit("unknown")), F.col("failures"),
                             F.col("attempts")).alias("text"), "evidence_sids"),
         cite(incidents.incident_support_spike(spark, base), incidents.new_tickets(spark, base), ["day"]).select(
-            F.concat(F.lit("incident_support_spike_"), day()).alias("doc_id"),
+            F.concat(F.lit("incident_support_spike_"), day(), part_suffix()).alias("doc_id"),
             F.lit("support_spike").alias("incident_type"), "day", F.lit("medium").alias("severity"),
             F.format_string("%d new tickets against a baseline of %.1f.", F.col("volume"), F.col("baseline"))
             .alias("text"), "evidence_sids"),
         cite(incidents.incident_outage(spark, base), poor, ["cell_site_id", "day"]).select(
             F.concat(F.lit("incident_outage_"), F.coalesce("cell_site_id", F.lit("unknown")), F.lit("_"),
-                     F.coalesce(day(), F.lit("undated"))).alias("doc_id"),
+                     F.coalesce(day(), F.lit("undated")), part_suffix()).alias("doc_id"),
             F.lit("outage").alias("incident_type"), "day", F.lit("high").alias("severity"),
             F.format_string("Cell %s: %d samples, handover failures %s, low MOS share %s.",
                             F.coalesce("cell_site_id", F.lit("unknown")), F.col("samples"),

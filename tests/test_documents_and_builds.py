@@ -30,6 +30,16 @@ def test_many_sids_of_a_day_are_split(spark):
     assert [r.evidence_sids for r in parts if r.customer_id == "b"] == [["x"]]
 
 
+def test_incidents_cite_all_their_events(spark):
+    day = dt.date(2026, 3, 1)
+    rows = spark.createDataFrame([(f"s{i}", day) for i in range(95)] + [("s1", day), (None, day), ("x", None)], "sid string, day date")
+    found = spark.createDataFrame([(day, 97), (dt.date(2026, 3, 2), 0)], "day date, volume int")
+    cited = {r.day: r.evidence_sids for r in corpus.cite(found, rows, ["day"]).collect()}
+    assert cited == {day: sorted(f"s{i}" for i in range(95)), dt.date(2026, 3, 2): []}
+    parts = corpus.cite(found, rows, ["day"], 10).where("volume > 0").collect()
+    assert {r.part for r in parts} == set(range(10)) and sorted(s for r in parts for s in r.evidence_sids) == cited[day]
+
+
 def test_domain_documents_add_up(spark, sf0001):
     for r in corpus.doc_domain_daily(spark, sf0001).collect():
         assert r.text and r.events == sum(s.events for s in r.segments) and r.customers == sum(s.customers for s in r.segments)

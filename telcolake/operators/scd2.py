@@ -33,7 +33,14 @@ class Scd2Spec:
     version_key: str = "version_sk"
     bucket_chars: int = 7  # key prefix that bounds each numbering bucket
 
+    @property
+    def columns(self) -> list[str]:
+        """Keys and tracked values; a source without a key of its own may name the natural key twice."""
+        return list(dict.fromkeys((self.source_key, self.natural_key, *self.tracked)))
 
+
+DEVICE_SPEC = Scd2Spec("imei", "device_sk", ("tac", "brand", "model", "os", "is_smartphone"))
+CELL_SITE_SPEC = Scd2Spec("cell_id", "cell_id", ("city", "site_name", "latitude", "longitude"))
 USER_SPEC = Scd2Spec(
     natural_key="msisdn",
     source_key="user_sk",
@@ -67,7 +74,7 @@ def _one_row_per_key(snap: DataFrame, spec: Scd2Spec, by: list[str]) -> DataFram
 
 def _layout(df: DataFrame, spec: Scd2Spec) -> DataFrame:
     return df.select(
-        spec.version_key, spec.source_key, spec.natural_key, *spec.tracked,
+        spec.version_key, *spec.columns,
         "effective_from", "effective_to", "is_current", "row_hash",
     )
 
@@ -79,7 +86,7 @@ def scd2_versions(snapshots: DataFrame, spec: Scd2Spec = USER_SPEC, date_col: st
     row (absent snapshots are skipped, so an absent key keeps its version); a
     version opens where the key first appears or its tracked values change.
     """
-    cols = [date_col, spec.source_key, spec.natural_key, *spec.tracked]
+    cols = [date_col, *spec.columns]
     snap = _one_row_per_key(snapshots.select(*cols), spec, [date_col, spec.natural_key])
     by_key = Window.partitionBy(spec.natural_key).orderBy(date_col)
     prev = F.struct(*[F.lag(a).over(by_key).alias(a) for a in spec.tracked])
@@ -121,8 +128,7 @@ def scd2_history(snapshots: DataFrame, spec: Scd2Spec = USER_SPEC, date_col: str
 
 def scd2_initial(snapshot: DataFrame, as_of, spec: Scd2Spec = USER_SPEC) -> DataFrame:
     """First load: one open version per key, numbered 1.. in natural-key order."""
-    snap = _one_row_per_key(snapshot.select(spec.source_key, spec.natural_key, *spec.tracked), spec,
-                            [spec.natural_key])
+    snap = _one_row_per_key(snapshot.select(*spec.columns), spec, [spec.natural_key])
     opened = (
         snap.withColumn("effective_from", F.lit(as_of).cast("date"))
         .withColumn("effective_to", F.lit(OPEN_END).cast("date"))
@@ -152,8 +158,7 @@ def scd2_merge(dim: DataFrame, snapshot: DataFrame, as_of, spec: Scd2Spec = USER
 
     Absent keys keep their versions and history is never dropped.
     """
-    snap = _one_row_per_key(snapshot.select(spec.source_key, spec.natural_key, *spec.tracked), spec,
-                            [spec.natural_key])
+    snap = _one_row_per_key(snapshot.select(*spec.columns), spec, [spec.natural_key])
     classified = scd2_classify(snap, dim, spec).where(F.col("change") != "unchanged")
     changed_keys = classified.where(F.col("change") == "changed").select(
         spec.natural_key, F.lit(True).alias("_closes")

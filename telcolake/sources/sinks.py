@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 POINTER = "_CURRENT"
+#: Column that names the folder of a row in a table written by value.
+PART = "part"
 
 
 def _fs(spark: SparkSession, path: str):
@@ -43,17 +45,18 @@ def _read_text(spark: SparkSession, path: str) -> str:
     return line
 
 
-def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
-    """Publish ``df`` as the new version of the table at ``root``; returns the version path.
-
-    The previous version stays readable until the pointer is swapped.
-    """
-    spark = df.sparkSession
+def write_version(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Write ``df`` as a version of the table at ``root`` that no reader sees yet; returns its path."""
     version = f"{root}/version={uuid.uuid4().hex}"
     writer = df.write.mode("error")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(version)
+    return version
+
+
+def publish_version(spark: SparkSession, root: str, version: str) -> None:
+    """Move all readers of the table at ``root`` to a written version, by one overwriting rename."""
     tmp = f"{root}/{POINTER}.{uuid.uuid4().hex}"
     _write_text(spark, tmp, version)
     src, fs = _fs(spark, tmp)
@@ -63,9 +66,44 @@ def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = Non
     how = spark.sparkContext._gateway.new_array(rename, 1)
     how[0] = rename.OVERWRITE
     hadoop.FileContext.getFileContext(fs.getUri(), spark._jsc.hadoopConfiguration()).rename(src, dst, how)
+
+
+def replace_table(df: DataFrame, root: str, partition_by: list[str] | None = None) -> str:
+    """Publish ``df`` as the new version of the table at ``root``; returns the version path.
+
+    The previous version stays readable until the pointer is swapped.
+    """
+    version = write_version(df, root, partition_by)
+    publish_version(df.sparkSession, root, version)
     return version
 
 
+def part_of(value: Column) -> Column:
+    """Folder name of a value that tells NULL from empty text, which plain partition columns merge."""
+    text = value.cast("string")
+    named = F.when(F.length(text) > 80, F.concat(F.lit("hash-"), F.sha2(text, 256))).otherwise(F.concat(F.lit("is-"), text))
+    return F.coalesce(named, F.lit("null"))
+
+
+def write_version_by_value(df: DataFrame, root: str, key: str) -> str:
+    """Write a version with one folder per value of ``key``; files keep every column of ``df``.
+
+    Rows are dealt by value first, so that a folder gets few files; values
+    with very many rows are split over tasks.
+    """
+    return write_version(df.withColumn(PART, part_of(F.col(key))).hint("rebalance", PART), root, [PART])
+
+
+def read_by_value(spark: SparkSession, root: str, key: str, *values: object) -> DataFrame:
+    """The current version of a table written by ``write_version_by_value``; with ``values``, only their folders are read."""
+    table = read_current(spark, root)
+    if values:
+        kind = table.schema[key].dataType
+        wanted = [part_of(F.lit(v).cast(kind)) for v in values]
+        table = table.where(F.col(PART).isin(*wanted))
+    return table.drop(PART)
+
+
 def read_current(spark: SparkSession, root: str) -> DataFrame:
     """Read the current version of a table published with ``replace_table``."""
     return spark.read.parquet(_read_text(spark, f"{root}/{POINTER}"))
@@ -83,21 +121,11 @@ def append_batch(df: DataFrame, path: str, batch_id: str, partition_by: list[str
     )
 
 
-def quarantine_sink(validated: DataFrame, path: str, batch_id: str) -> None:
-    """Append the rejected rows, with all their columns, to the quarantine folder."""
-    append_batch(validated.where(F.col("is_rejected")), path, batch_id)
-
-
 def parquet_mirror(df: DataFrame, path: str) -> None:
     """Write a plain Parquet copy to a new folder (for tools that read files, not tables)."""
     df.write.mode("error").parquet(path)
 
 
-def partitioned_sink(df: DataFrame, path: str, keys: list[str]) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-    df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*keys).parquet(path)
-
-
 def plain_number(value: Column) -> Column:
     """A double as its shortest decimal text, never with an exponent."""
     text = value.cast("string")

@@ -5,8 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
+from telcolake.operators.scd2 import CELL_SITE_SPEC, USER_SPEC
 from telcolake.plans import build, corpus, dims, gold, ingest, metrics, publish
 from telcolake.sources import sinks
 from telcolake.sources.schemas import EVENT_FEEDS, FEED_FOLDER
@@ -55,6 +57,57 @@ def test_gold_tables_are_written_by_day(spark, sf0001, tmp_path):
     assert build.copy_table(spark, f"{tmp_path}/daily_revenue", f"{tmp_path}/copy") == written.count()
 
 
+def test_marts_are_published_by_region_and_day(spark, sf0001, tmp_path, monkeypatch):
+    root, some = str(tmp_path), {name: metrics.MARTS[name] for name in ("customer_360", "fraud_monitoring")}
+    monkeypatch.setattr(build, "MARTS", some)
+    report = build.build_gold_marts(spark, sf0001, root).collect()
+    for name, mart in some.items():
+        made, kept = mart(spark, sf0001), sinks.read_by_value(spark, f"{root}/{name}", build.STORED_BY[name])
+        assert kept.columns == made.columns and kept.count() == sum(r.row_count for r in report if r.mart == name)
+        assert made.exceptAll(kept).count() == 0
+
+
+def test_null_and_empty_values_have_their_own_folders(spark, tmp_path):
+    rows = [(None, 1), ("", 2), ("a/b=c", 3), ("x" * 300, 4), ("__HIVE_DEFAULT_PARTITION__", 5), ("", 6)]
+    table = spark.createDataFrame(rows, "region string, n int")
+    root = str(tmp_path)
+    sinks.publish_version(spark, root, sinks.write_version_by_value(table, root, "region"))
+    assert sorted(sinks.read_by_value(spark, root, "region").collect(), key=lambda r: r.n) == sorted(table.collect(), key=lambda r: r.n)
+    for value in {r[0] for r in rows}:
+        found = sinks.read_by_value(spark, root, "region", value)
+        assert sorted(r.n for r in found.collect()) == [n for v, n in rows if v == value]
+        assert "PartitionFilters: []" not in found._jdf.queryExecution().toString()
+
+
+def test_a_failed_build_leaves_the_old_marts(spark, sf0001, tmp_path, monkeypatch):
+    root = str(tmp_path)
+    small = {"daily_revenue": gold.daily_revenue, "payment_analytics": gold.payment_analytics}
+    monkeypatch.setattr(build, "MARTS", small)
+    build.build_gold_marts(spark, sf0001, root)
+    before = sinks.read_current(spark, f"{root}/daily_revenue").inputFiles()
+    monkeypatch.setattr(build, "MARTS", small | {"roaming_analytics": lambda s, b: gold.roaming_analytics(s, b).withColumn("x", F.raise_error(F.lit("stop")))})
+    with pytest.raises(Exception, match="stop"):
+        build.build_gold_marts(spark, sf0001, root)
+    assert sinks.read_current(spark, f"{root}/daily_revenue").inputFiles() == before
+
+
+def test_all_dimensions_load_with_history(spark, sf0001, tmp_path):
+    root, day = str(tmp_path), dt.date(2026, 4, 1)
+    log = build.load_dimensions(spark, sf0001, root, day).collect()
+    by = {(r.entity, r.load_no): r for r in log}
+    assert {e for e, _ in by} == {"dim_user", "dim_device", "dim_cell_site"} and all(r.row_count == r.new_keys + r.changed_keys > 0 for r in log)
+    assert by["dim_device", 1].new_keys == dims.conform_devices(spark, sf0001).count() == by["dim_device", 1].total_rows
+    assert by["dim_user", max(n for e, n in by if e == "dim_user")].total_rows == dims.dim_user_scd2(spark, sf0001).count()
+    sites = read_feed(spark, sf0001, "cell_sites")
+    first = sites.orderBy("cell_id").limit(1)
+    moved = first.withColumn("city", F.lit("Elsewhere")).union(first.withColumn("cell_id", F.lit("NEW")))
+    for _ in range(2):  # the second load brings nothing new
+        build.load_snapshot(moved, day, root, "dim_cell_site", CELL_SITE_SPEC)
+    again = [r for r in build.load_log(spark, root).collect() if r.entity == "dim_cell_site"]
+    assert sorted((r.load_no, r.new_keys, r.changed_keys) for r in again) == [(1, sites.count(), 0), (2, 1, 1)]
+    assert sinks.read_current(spark, f"{root}/dim_cell_site").where("is_current").count() == sites.count() + 1
+
+
 def test_user_loads_are_logged_and_repeatable(spark, sf0001, tmp_path):
     root = str(tmp_path)
     log = build.load_users(spark, sf0001, root).orderBy("snapshot_date").collect()
@@ -64,7 +117,7 @@ def test_user_loads_are_logged_and_repeatable(spark, sf0001, tmp_path):
     made = dims.dim_user_scd2(spark, sf0001).select(*columns)
     assert before.exceptAll(made).count() == made.exceptAll(before).count() == 0
     last = read_feed(spark, sf0001, "user_snapshots").where(F.col("snapshot_date") == F.lit(log[-1].snapshot_date))
-    again = build.load_user_snapshot(last.drop("snapshot_date"), log[-1].snapshot_date, root).select(*columns)
+    again = build.load_snapshot(last, log[-1].snapshot_date, root, "dim_user", USER_SPEC).select(*columns)
     assert again.exceptAll(before).count() == before.exceptAll(again).count() == 0
 
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import combinations
@@ -17,7 +16,6 @@ from telcolake.llm.samples import in_fold
 
 HELD_OUT = (5, 0)
 CELLS = 4096
-LETTER = re.compile(r"[^\W\d_]")
 BLANK = bytes(c if c > 127 or chr(c).isalpha() else 32 for c in range(256))
 UNKNOWN = "und"
 
@@ -92,21 +90,36 @@ def _profiles(texts: pa.Array) -> np.ndarray:
     return np.array([letter_profile(t.as_py() or "") for t in texts], dtype=np.float32).reshape(-1, CELLS)
 
 
-def fit_languages(docs: DataFrame, held_out: tuple[int, int] = HELD_OUT, limit: int = 1000) -> LanguageModel | None:
+def sample_by_language(known: DataFrame, limit: int, total: int) -> DataFrame:
+    """``doc_id`` and ``lang`` of at most ``limit`` rows of each language, and about ``total`` in all.
+
+    The rows with the smallest hashes are taken.  Languages are counted first,
+    so that only about twice as many rows as needed are ranked.
+    """
+    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"))
+    each = max(min(limit, total // max(sizes.count(), 1)), 2)
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30))
+    near = known.join(sizes, "lang").where(place * F.col("rows") < F.lit((2 * each + 50) << 30)).select("doc_id", "lang", place.alias("place"))
+    ranked = near.select("*", F.row_number().over(Window.partitionBy("lang").orderBy("place", "doc_id")).alias("n"))
+    return ranked.where(F.col("n") <= each).select("doc_id", "lang")
+
+
+def fit_languages(docs: DataFrame, held_out: tuple[int, int] = HELD_OUT, limit: int = 1000, total: int = 8000) -> LanguageModel | None:
     """Learn the values of ``lang`` from at most ``limit`` documents of each, outside the held-out fold.
 
-    The rows are chosen by a hash of their id.  Without any the answer is None.
+    With many languages each gives fewer, so that ``total`` profiles of 8 KB
+    reach the driver.  The rows are chosen by a hash of their id.  Without any
+    the answer is None.
     """
-    known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold(F.col("doc_id"), *held_out))
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", "lang", F.row_number().over(order).alias("place")).where(F.col("place") <= limit)
+    known = docs.where(F.col("lang").isNotNull() & F.col("doc_id").isNotNull() & ~in_fold(F.col("doc_id"), *held_out)).select("doc_id", "lang")
+    chosen = sample_by_language(known, limit, total)
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             yield pa.table({"lang": part.column(1), "x": pa.array([p.astype(np.float16).tobytes() for p in _profiles(part.column(0))], pa.binary())})
 
-    sample = docs.select("doc_id", "text").join(F.broadcast(chosen.select("doc_id", "lang")), "doc_id")
+    sample = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     rows = map_batches(sample.where("text is not null").select("text", "lang"), run, "lang string, x binary").toArrow()
     if not rows.num_rows:
         return None
@@ -128,14 +141,16 @@ def predict_languages(docs: DataFrame, model: LanguageModel | None) -> DataFrame
     """``row`` (the document as it came), ``predicted`` and ``confidence``, from the whole text alone.
 
     A text that is null or has no letter is ``und`` with confidence 0, as is
-    every text if nothing could be learned.
+    every text if nothing could be learned.  Repeated rows are predicted each
+    time, very long texts are read whole, other columns may have any name, and
+    an empty table gives an empty result.
     """
 
     def run(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         for at in range(0, batch.num_rows, 500):
             part = batch.slice(at, 500)
             texts = part.column(0).field("text")
-            known = np.array([bool(model and LETTER.search(t.as_py() or "")) for t in texts])
+            known = np.array([bool(model and any(map(str.isalpha, t.as_py() or ""))) for t in texts])
             names, scores = np.full(len(texts), UNKNOWN, dtype=object), np.zeros(len(texts))
             if known.any():
                 index, scores[known] = model.predict(_profiles(texts.filter(pa.array(known))))

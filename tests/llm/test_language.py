@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-from telcolake.llm.language import document_languages, fit_languages, fit_svm, group_languages, predict_languages
+from telcolake.llm.language import document_languages, fit_languages, fit_svm, group_languages, predict_languages, sample_by_language
 
 
 def test_machine_separates_classes_of_unequal_size():
@@ -22,14 +22,22 @@ def test_close_languages_form_families():
 
 
 def test_odd_texts(spark, documents):
-    docs = documents([(None, None, "en"), (1, "", None), (2, "123 !", "en"), (3, "É", "fr"), (4, "the cat", "en"), (4, "the cat", "en")])
+    docs = documents([(None, None, "en"), (1, "", None), (2, "123 !", "en"), (3, "É", "fr"), (4, "the cat", "en"), (4, "the cat", "en"),
+                      (7, "½ ²", "en"), (8, "①②", "en"), (9, "the cat " * 100_000, "en")])
     docs = docs.selectExpr("*", "1 as predicted", "2 as row")
     model = fit_languages(docs)
     got = {(r.row.doc_id, r.predicted) for r in predict_languages(docs, model).collect()}
-    assert {(None, "und"), (1, "und"), (2, "und"), (3, "fr"), (4, "en")} == got
+    assert {(None, "und"), (1, "und"), (2, "und"), (3, "fr"), (4, "en"), (7, "und"), (8, "und"), (9, "en")} == got
     assert {r.predicted for r in predict_languages(docs, fit_languages(docs.limit(0))).collect()} == {"und"}
 
 
+def test_samples_are_bounded(spark):
+    known = spark.range(20_000).selectExpr("id as doc_id", "case when id % 10 < 8 then 'en' else concat('x', id % 40) end as lang")
+    got = {r.lang: r["count"] for r in sample_by_language(known, 300, 100_000).groupBy("lang").count().collect()}
+    assert len(got) == 9 and set(got.values()) == {300}
+    assert sample_by_language(known, 300, 900).count() == 900
+
+
 def test_held_out_accuracy(spark, sf001):
     got = document_languages(spark, sf001).where("held_out").join(spark.read.parquet(f"{sf001}/documents.parquet"), "doc_id")
     rows = got.where("lang is not null and lang_pred <> 'und'").select("lang", "lang_pred", "score").collect()

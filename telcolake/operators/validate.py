@@ -64,69 +64,12 @@ def reason_column(messages: list[Column]) -> Column:
     return F.nullif(F.concat_ws("", *messages), F.lit(""))
 
 
-def validate(df: DataFrame, rules: RuleSet) -> DataFrame:
-    """Add ``rejection_reason`` and ``is_rejected`` to every row."""
-    reason = reason_column(rule_messages(df.columns, rules))
-    return df.withColumn("rejection_reason", reason).withColumn(
-        "is_rejected", F.col("rejection_reason").isNotNull()
-    )
-
-
 def reason_codes(reason: Column) -> Column:
     """Split a concatenated reason back into its messages, without the trailing ', '."""
     parts = F.split(F.regexp_replace(reason, r", $", ""), ", ")
     return F.when(reason.isNotNull(), parts)
 
 
-def flatten_struct(df: DataFrame, column: str, prefix: str | None) -> DataFrame:
-    """Lift one struct level to top-level columns in place of the struct.
-
-    Fields become ``<prefix>_<field>``, or keep their name without a prefix.
-    An absent or non-struct column leaves the frame unchanged.
-    """
-    fields = None
-    for f in df.schema.fields:
-        if f.name == column and hasattr(f.dataType, "fields"):
-            fields = [x.name for x in f.dataType.fields]
-    if fields is None:
-        return df
-    cols: list[Column] = []
-    for name in df.columns:
-        if name == column:
-            for fld in fields:
-                alias = f"{prefix}_{fld}" if prefix else fld
-                cols.append(F.col(column).getField(fld).alias(alias))
-        else:
-            cols.append(F.col(name))
-    return df.select(*cols)
-
-
-def file_provenance(df: DataFrame, path_col: str = "source_file") -> DataFrame:
-    """Add string ``event_date`` and ``event_hour`` taken from the landing path.
-
-    The path holds ``/<yyyy-MM-dd>/<HH>/``; both are empty when it does not.
-    """
-    pattern = r"/([0-9]{4}-[0-9]{2}-[0-9]{2})/([0-9]{2})/"
-    return df.withColumn("event_date", F.regexp_extract(path_col, pattern, 1)).withColumn(
-        "event_hour", F.regexp_extract(path_col, pattern, 2)
-    )
-
-
-def derive_tac(df: DataFrame) -> DataFrame:
-    """Type allocation codes: the first 8 characters of each party's IMEI."""
-    return df.withColumn("from_tac", F.substring("from_imei", 1, 8)).withColumn(
-        "to_tac", F.substring("to_imei", 1, 8)
-    )
-
-
-def valid_rows(df: DataFrame) -> DataFrame:
-    return df.where(~F.col("is_rejected"))
-
-
-def rejected_rows(df: DataFrame) -> DataFrame:
-    return df.where(F.col("is_rejected"))
-
-
 # SQL-text forms of the same rules.  A whole validation step then becomes one
 # ``selectExpr`` call: identical plan, far fewer round trips to build it.
 

@@ -362,9 +362,10 @@ def doc_incident(spark: SparkSession, base: str) -> DataFrame:
         incidents.incident_security(spark, base).select(
             F.concat(F.lit("incident_security_"), F.col("customer_id"), F.lit("_"), day()).alias("doc_id"),
             F.lit("security").alias("incident_type"), "day", "severity",
-            F.format_string("Customer %s: %d security events, %d SIM swaps, %d porting requests.",
-                            F.col("customer_id"), F.col("security_events"), F.col("sim_swaps"),
-                            F.col("porting_requests")).alias("text"), "evidence_sids"),
+            F.concat(F.format_string("Customer %s: %d security events", F.col("customer_id"), F.col("events")),
+                     F.when(F.col("has_sim_swap"), ", with a SIM swap").otherwise(""),
+                     F.when(F.col("has_porting_request"), ", with a porting request").otherwise(""), F.lit(".")).alias("text"),
+            "evidence_sids"),
     ]
     return stack(parts).withColumn("doc_type", F.lit("incident"))
 
@@ -406,7 +407,7 @@ def doc_corpus(spark: SparkSession, base: str) -> DataFrame:
 def evidence_audit(spark: SparkSession, base: str, threshold: float = 0.95) -> DataFrame:
     """Per document type: documents citing at least one sid, and the share whose sids all exist."""
     corpus = doc_corpus(spark, base).where(F.col("doc_type") != "kpi_explainer")
-    known = stack([read_feed(spark, base, f).select("sid") for f in EVENT_FEEDS]).where(
+    known = stack([read_feed(spark, base, f).select("sid") for f in (*EVENT_FEEDS, "security_events")]).where(
         F.col("sid").isNotNull()).distinct().withColumn("_known", F.lit(1))
     cited = corpus.select("doc_id", "doc_type", F.explode_outer("evidence_sids").alias("sid"))
     checked = cited.join(known, "sid", "left").groupBy("doc_id", "doc_type").agg(

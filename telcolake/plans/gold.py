@@ -266,19 +266,23 @@ def fraud_monitoring(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------------------- customer usage
 
-def customer_usage_daily_frame(calls, sms, data, payments, recharges, roaming, current_users) -> DataFrame:
+def usage_totals(calls, sms, data, payments, recharges, roaming) -> DataFrame:
+    """Totals of each phone's valid rows per day over six feeds, data sessions included."""
     parts = [
         calls.select(F.col("from_phone_number").alias("phone_number"), event_day().alias("date"),
                      F.lit(1).alias("_call"), "call_duration_seconds"),
         sms.select(F.col("from_phone_number").alias("phone_number"), event_day().alias("date"),
                    F.lit(1).alias("_sms")),
-        data.select("phone_number", event_day().alias("date"), cents("data_used_mb").alias("_mb")),
+        data.select("phone_number", event_day().alias("date"), cents("data_used_mb").alias("_mb"),
+                    F.lit(1).alias("_ses"), "session_duration_seconds"),
         payments.select("phone_number", event_day().alias("date"), cents("amount").alias("_pay")),
         recharges.select("phone_number", event_day().alias("date"), cents("recharge_amount").alias("_rch")),
         roaming.select("phone_number", event_day().alias("date"), cents("data_used_mb").alias("_rmb"),
                        F.lit(1).alias("_rom")),
     ]
-    agg = stack(parts).groupBy("phone_number", "date").agg(
+    return stack(parts).groupBy("phone_number", "date").agg(
+        F.count("_ses").alias("session_count"),
+        F.coalesce(F.avg("session_duration_seconds"), F.lit(0.0)).alias("avg_session_duration_seconds"),
         F.count("_call").alias("total_calls"),
         F.coalesce(F.sum("call_duration_seconds"), F.lit(0)).cast("long").alias("total_call_duration"),
         F.coalesce(F.avg("call_duration_seconds"), F.lit(0.0)).alias("avg_call_duration"),
@@ -289,6 +293,10 @@ def customer_usage_daily_frame(calls, sms, data, payments, recharges, roaming, c
         F.coalesce(F.sum("_rmb"), zero_money()).cast("double").alias("total_roaming_data_usage_mb"),
         F.count("_rom").alias("total_roaming_sessions"),
     )
+
+
+def customer_usage_daily_frame(calls, sms, data, payments, recharges, roaming, current_users) -> DataFrame:
+    agg = usage_totals(calls, sms, data, payments, recharges, roaming)
     users = current_users.select(F.col("msisdn").alias("phone_number"), F.col("user_sk").alias("customer_sk"))
     return agg.join(users, "phone_number", "left").select(
         "customer_sk", "phone_number", "date", "total_calls", "total_call_duration", "avg_call_duration",
@@ -306,6 +314,13 @@ def customer_usage_daily(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def customer_usage_extended(spark: SparkSession, base: str) -> DataFrame:
+    """Number and mean duration of each phone's data sessions per active day."""
+    v = partial(silver.valid, spark, base)
+    feeds = ("silver_calls", "silver_sms", "silver_data_usage", "silver_payments", "silver_recharges", "silver_roaming")
+    return usage_totals(*map(v, feeds)).select("phone_number", "date", "session_count", "avg_session_duration_seconds")
+
+
 # --------------------------------------------------------------------------- customer 360
 
 def customer_segment(plan: Column) -> Column:

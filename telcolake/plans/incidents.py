@@ -14,7 +14,6 @@ from telcolake.functions.core import customer_id, event_time, status_is
 from telcolake.operators.payload import distinct_payload
 from telcolake.operators.spine import stack
 from telcolake.plans import silver
-from telcolake.plans.star import SECURITY_TYPES
 from telcolake.sources.tables import read_feed
 
 FRAUD_MARKERS = ("BOTNET_ACTIVITY", "WANGIRI_FRAUD")
@@ -107,18 +106,22 @@ def incident_outage(spark: SparkSession, base: str) -> DataFrame:
 def incident_security(spark: SparkSession, base: str) -> DataFrame:
     """Customers with more than five security events in a day, or any SIM swap or porting request.
 
-    Security events are the account-security event types of the CRM feed.
+    Events come from the account-security feed and from the CRM feed, which
+    records SIM swaps that were carried out.
     """
-    crm = _dated(read_feed(spark, base, "crm_events")).where(F.col("event_type").isin(*SECURITY_TYPES))
-    who = F.coalesce(customer_id(F.col("phone_number")), F.col("customer")).alias("customer_id")
-    rows = distinct_payload(crm, who, "day", "event_type", "sid")
-    agg = rows.groupBy("customer_id", "day").agg(
-        F.count(F.lit(1)).alias("security_events"),
-        F.count_if(F.col("event_type").isin("sim_swap", "sim_swap_request")).alias("sim_swaps"),
-        F.count_if(F.col("event_type") == "number_porting_request").alias("porting_requests"),
-        F.array_sort(F.collect_set("sid")).alias("evidence_sids"),
-    )
-    flagged = agg.where((F.col("security_events") > 5) | (F.col("sim_swaps") > 0) | (F.col("porting_requests") > 0))
-    return flagged.withColumn(
-        "severity", F.when((F.col("sim_swaps") + F.col("porting_requests")) > 0, "high").otherwise("medium")
+    feed, crm = read_feed(spark, base, "security_events"), read_feed(spark, base, "crm_events").where("event_type = 'sim_swap'")
+    null = F.lit(None).cast("string")
+    kinds = [(feed, F.col("security_type"), F.col("severity"), F.col("risk_score")), (crm, F.lit("sim_swap_request"), null, null.cast("long"))]
+    rows = stack([
+        distinct_payload(_dated(table), customer_id("phone_number").alias("customer_id"), "day", "sid", kind.alias("kind"),
+                         severity.alias("level"), score.alias("risk_score"))
+        for table, kind, severity, score in kinds
+    ])
+    swap, porting = F.col("kind").eqNullSafe("sim_swap_request"), F.col("kind").eqNullSafe("number_porting_request")
+    days = rows.where("customer_id is not null").groupBy("customer_id", "day").agg(
+        F.count(F.lit(1)).alias("events"), F.max(swap).alias("has_sim_swap"), F.max(porting).alias("has_porting_request"),
+        F.max("risk_score").alias("max_risk_score"), F.array_sort(F.collect_set("sid")).alias("evidence_sids"),
+        F.max(F.col("level").eqNullSafe("high")).alias("_high"),
     )
+    urgent = F.col("has_sim_swap") | F.col("has_porting_request")
+    return days.where((F.col("events") > 5) | urgent).withColumn("severity", F.when(urgent | F.col("_high"), "high").otherwise("medium")).drop("_high")

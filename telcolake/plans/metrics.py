@@ -16,8 +16,10 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telcolake.functions.core import cents, event_day, money_sum, phone_token
+from telcolake.operators.scd2 import scd2_versions
 from telcolake.operators.spine import stack
 from telcolake.plans import gold, silver
+from telcolake.sources.tables import read_feed
 
 
 def _ratio(num: Column, den: Column) -> Column:
@@ -351,8 +353,7 @@ def top_roaming(spark: SparkSession, base: str, k: int = 5) -> DataFrame:
 def pii_safe_customer_360(spark: SparkSession, base: str) -> DataFrame:
     """Customer profile served with salted phone tokens instead of phone numbers."""
     c = gold.customer_360(spark, base)
-    return c.select(phone_token("phone_number").alias("phone_token"), "customer_sk", "plan_type", "city",
-                    "region", "customer_segment", "total_revenue", "churn_score")
+    return c.select(phone_token("phone_number").alias("phone_token"), *(name for name in c.columns if name != "phone_number"))
 
 
 def pii_safe_fraud_monitoring(spark: SparkSession, base: str) -> DataFrame:
@@ -362,6 +363,29 @@ def pii_safe_fraud_monitoring(spark: SparkSession, base: str) -> DataFrame:
                     "suspicious_sessions", "fraud_events")
 
 
+def customer_usage_relationship(spark: SparkSession, base: str) -> DataFrame:
+    """Each customer profile with its daily usage; profiles without any appear once."""
+    profile = gold.customer_360(spark, base).select("phone_number", "plan_type", "city", "region", "behavior_profile", "customer_segment")
+    usage = gold.customer_usage_daily(spark, base).drop("customer_sk")
+    measures = [c for c in usage.columns if c not in ("phone_number", "date")]
+    return profile.join(usage, "phone_number", "left").select("phone_number", "date", *profile.columns[1:], *measures)
+
+
+def revenue_by_customer_type(spark: SparkSession, base: str) -> DataFrame:
+    """Daily revenue per customer type and age group, as the user dimension had them on that day.
+
+    Revenue is added up per phone and day first, so each phone meets its few
+    versions once a day, however many payments it made.
+    """
+    sources = {"silver_payments": "amount", "silver_recharges": "recharge_amount", "silver_roaming": "roaming_charges"}
+    rows = stack([silver.valid(spark, base, t).select("phone_number", event_day().alias("date"), cents(c).alias("amount")) for t, c in sources.items()])
+    paid = rows.groupBy("phone_number", "date").agg(F.sum("amount").alias("amount"))
+    versions = scd2_versions(read_feed(spark, base, "user_snapshots")).select("msisdn", "customer_type", "age_group", "effective_from", "effective_to")
+    then = (F.col("phone_number") == F.col("msisdn")) & (F.col("date") >= F.col("effective_from")) & (F.col("date") < F.col("effective_to"))
+    return paid.join(versions, then, "left").groupBy("date", "customer_type", "age_group").agg(
+        F.coalesce(F.sum("amount"), F.lit(0)).cast("double").alias("total_revenue"), F.count("phone_number").alias("customers"))
+
+
 def customer_fraud_profile(spark: SparkSession, base: str) -> DataFrame:
     """Each customer profile with its fraud activity (aggregated before the join)."""
     fraud = gold.fraud_monitoring(spark, base).groupBy(F.col("customer_id").alias("phone_number")).agg(

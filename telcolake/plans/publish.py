@@ -63,6 +63,10 @@ def table_row_counts(spark: SparkSession, base: str) -> DataFrame:
     return stack(parts)
 
 
+#: Functions that call any Java method.
+_ANY_CODE = re.compile(r"\b(java_method|reflect|try_reflect)\(", re.IGNORECASE)
+_SOURCE = re.compile(r"UnresolvedRelation \[([^\]]*)\]")
+_COMMON_TABLE = re.compile(r"CTE \[([^\]]*)\]")
 _READ_ONLY = re.compile(r"^\s*(select|with)\b", re.IGNORECASE)
 
 DEFAULT_GOLD_SQL = """
@@ -74,17 +78,25 @@ LEFT JOIN daily_revenue r ON r.date = p.payment_date
 
 
 def gold_sql(spark: SparkSession, base: str, query: str = DEFAULT_GOLD_SQL) -> DataFrame:
-    """Run a user's read-only SELECT or WITH query over the Gold tables (as temp views)."""
+    """Run a user's read-only SELECT or WITH query over the Gold tables (as temp views).
+
+    Other tables, files and functions that run any Java method are refused.
+    """
     if not _READ_ONLY.match(query):
         raise ValueError("only SELECT or WITH queries are served")
     query = query.strip().rstrip(";")
-    for name, df in gold_tables(spark, base).items():
-        df.createOrReplaceTempView(name)
+    tables = gold_tables(spark, base)
     try:
         # Only a query may stand in brackets, so an INSERT after WITH does not parse here.
-        spark.sql(f"SELECT * FROM (\n{query}\n)")
+        plan = spark._jsparkSession.sessionState().sqlParser().parsePlan(f"SELECT * FROM (\n{query}\n)").toString()
     except ParseException as error:
         raise ValueError("only SELECT or WITH queries are served") from error
+    named = {name.strip().lower() for names in _COMMON_TABLE.findall(plan) for name in names.split(",")}
+    other = {name.lower() for name in _SOURCE.findall(plan)} - named - set(tables)
+    if other or _ANY_CODE.search(plan):
+        raise ValueError(f"only Gold tables and plain functions may be used, not {', '.join(sorted(other)) or 'Java methods'}")
+    for name, df in tables.items():
+        df.createOrReplaceTempView(name)
     return spark.sql(query)
 
 
@@ -130,14 +142,3 @@ def dedup_payments_frame(payments: DataFrame) -> DataFrame:
 def dedup_payments(spark: SparkSession, base: str) -> DataFrame:
     """Payments without repeats and redeliveries, one per transaction id."""
     return dedup_payments_frame(read_feed(spark, base, "payment_events"))
-
-
-def latest_runs(log: DataFrame, n: int = 500) -> DataFrame:
-    """Newest run-log entries first."""
-    return log.orderBy(F.desc("event_time_utc"), F.desc("event_id")).limit(n)
-
-
-def sorted_preview(df: DataFrame, order: list[str], n: int = 5) -> DataFrame:
-    return df.orderBy(*order).limit(n)
-
-

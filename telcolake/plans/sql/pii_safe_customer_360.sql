@@ -1,5 +1,3 @@
 -- uses: customer_360
 -- Customer profile with salted phone tokens.
-SELECT sha256('telco-salt-01' || phone_number) AS phone_token, customer_sk, plan_type, city, region, customer_segment,
-       total_revenue, churn_score
-FROM customer_360
+SELECT sha256('telco-salt-01' || phone_number) AS phone_token, * EXCLUDE phone_number FROM customer_360

@@ -69,6 +69,13 @@ FEEDS = {
         "snapshot_date DATE, user_sk BIGINT, msisdn STRING, customer_type STRING, gender STRING, "
         "age_group STRING, city STRING, activation_date STRING, status STRING"
     ),
+    "security_events": (
+        f"{HEAD}, security_type STRING, severity STRING, ip_address STRING, user_agent STRING, action_taken STRING, "
+        f"risk_score BIGINT, {LANDING}"
+    ),
+    "agent_snapshots": (
+        "record_sk BIGINT, snapshot_date DATE, agent_id STRING, name STRING, department STRING, city STRING, status STRING"
+    ),
     "cell_sites": "cell_id STRING, city STRING, site_name STRING, latitude DOUBLE, longitude DOUBLE",
     "devices": (
         "device_sk BIGINT, imei STRING, tac STRING, brand STRING, model STRING, os STRING, "

@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Remove a folder; only for those that the caller made itself in the same run."""
+    jpath, fs = _fs(spark, path)
+    fs.delete(jpath, True)
+
+
 def _write_text(spark: SparkSession, path: str, text: str) -> None:
     jpath, fs = _fs(spark, path)
     out = fs.create(jpath, True)

@@ -28,37 +28,21 @@ def read_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
     return spark.read.schema(FEEDS[name]).parquet(feed_path(base, name))
 
 
-def bronze_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read multi-line JSON landing files recursively under an entity folder.
+def bronze_scan(spark: SparkSession, path: str, schema: str, lines: bool = False) -> DataFrame:
+    """Read JSON landing files recursively under an entity folder, each with its path.
 
-    This is the raw Bronze layout: one JSON document (or array) per file under
-    ``<entity>/<yyyy-MM-dd>/<HH>/``.  The schema is always explicit.
+    A file lies under ``<entity>/<yyyy-MM-dd>/<HH>/``, or in folders that name
+    these two ``event_date=`` and ``event_hour=``, and holds one document or
+    array, or one document on each of its ``lines``.  The schema is always
+    explicit, so a field that no file has is NULL.
     """
-    return (
-        spark.read.schema(schema)
-        .option("multiLine", True)
-        .option("recursiveFileLookup", True)
-        .json(path)
-        .withColumn("source_file", F.col("_metadata.file_path"))
-    )
+    named = F.regexp_replace(F.col("_metadata.file_path"), "/event_date=([^/]*)/event_hour=([^/]*)/", "/$1/$2/")
+    reader = spark.read.schema(schema).option("multiLine", not lines).option("recursiveFileLookup", True)
+    return reader.json(path).withColumn("source_file", named)
 
 
-def read_json_feed(spark: SparkSession, base: str, name: str) -> DataFrame:
+def read_json_feed(spark: SparkSession, base: str, name: str, lines: bool = False) -> DataFrame:
     """One feed from its raw JSON files, with the columns of its landing table; a file's own time is its arrival."""
     schema = FEEDS[name].removesuffix(f", {LANDING}")
-    rows = bronze_scan(spark, os.path.join(base, FEED_FOLDER[name]), schema)
+    rows = bronze_scan(spark, os.path.join(base, FEED_FOLDER[name]), schema, lines)
     return rows.withColumn("landed_at", F.col("_metadata.file_modification_time").cast("timestamp_ntz"))
-
-
-def snapshot_scan(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """Read a full dimension snapshot stored as one JSON array."""
-    return spark.read.schema(schema).option("multiLine", True).json(path)
-
-
-def table_scan(spark: SparkSession, path: str) -> DataFrame | None:
-    """Read a Parquet table if it exists, else None."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
-        return None
-    return spark.read.parquet(path)

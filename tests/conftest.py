@@ -15,7 +15,7 @@ from telcolake.session import local_session
 
 TABLES = [
     "call_records", "sms_records", "data_sessions", "payment_events", "recharge_events", "roaming_events",
-    "crm_events", "network_events", "support_events", "user_snapshots", "cell_sites", "devices", "documents",
+    "crm_events", "network_events", "support_events", "user_snapshots", "security_events", "agent_snapshots", "cell_sites", "devices", "documents",
     "embeddings", "benchmark", "labels",
 ]
 

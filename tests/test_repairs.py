@@ -63,6 +63,11 @@ def test_served_sql_cannot_write(spark, sf0001, tmp_path):
     for query in (f"WITH x AS (SELECT 1 AS a) INSERT OVERWRITE DIRECTORY '{target}' USING parquet SELECT * FROM x", "DROP TABLE x"):
         with pytest.raises(ValueError):
             publish.gold_sql(spark, sf0001, query)
+    for query in ("SELECT java_method('java.io.File', 'createTempFile', 'a', 'b')", "SELECT `Reflect`('java.lang.System', 'getenv')",
+                  f"SELECT count(*) FROM parquet.`{sf0001}/devices.parquet`",
+                  f"SELECT 1 FROM dim_device WHERE EXISTS (SELECT * FROM parquet.`{sf0001}/devices.parquet`)"):
+        with pytest.raises(ValueError, match="only Gold tables"):
+            publish.gold_sql(spark, sf0001, query)
     assert not target.exists()
     assert publish.gold_sql(spark, sf0001, "WITH x AS (SELECT 1 AS a) SELECT a, a FROM x;").collect() == [(1, 1)]
 

@@ -26,6 +26,8 @@ from telcolake.session import reliable_checkpoint
 GRAM = 24
 SYMBOLS = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 CHUNK = 1 << 16
+#: Texts read at a time, and bytes of text per range of minimisers.
+AT_ONCE, RANGE_BYTES = 256, 1 << 23
 CROWD = 1 << 14
 DOC = ["_id_hash", "_text_hash"]
 LAST = (1 << 63) - 1
@@ -38,11 +40,13 @@ def byte_runs(text: bytes, k: int) -> Runs | None:
 def shared_minimisers(docs: DataFrame, k: int) -> DataFrame:
     """``_text_hash`` and ``minimisers`` (packed 64-bit values): those of each text that another text has too.
 
-    Minimisers travel packed, by ranges of their value.  Within a batch equal
+    Minimisers travel packed, by ranges of their value, which grow in number
+    with the text and so stay small.  Within a batch equal
     ones are recognised on the spot and only one of them is sent on, so that a
     string in very many documents stays a small group.
     """
-    ranges = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    ranges = max(1, int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions")), -(-size // RANGE_BYTES))
 
     def packed(part: np.ndarray, known: bool, owner: np.ndarray, value: np.ndarray) -> Iterator[pa.Table]:
         order = np.lexsort((owner, part))
@@ -56,6 +60,10 @@ def shared_minimisers(docs: DataFrame, k: int) -> DataFrame:
         })
 
     def send(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        for at in range(0, batch.num_rows, AT_ONCE):
+            yield from send_some(batch.slice(at, AT_ONCE))
+
+    def send_some(batch: pa.RecordBatch) -> Iterator[pa.Table]:
         values, owners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for text, name in zip(batch.column(0), batch.column(1).to_numpy()):
             runs = byte_runs(text.as_py() or b"", k)
@@ -98,7 +106,11 @@ def shared_minimisers(docs: DataFrame, k: int) -> DataFrame:
 def _shared_runs(docs: DataFrame, k: int) -> DataFrame:
     """The runs of windows whose minimiser is shared."""
 
-    def run(batch: pa.RecordBatch) -> pa.Table:
+    def run(batch: pa.RecordBatch) -> Iterator[pa.Table]:
+        for at in range(0, batch.num_rows, AT_ONCE):
+            yield runs_of(batch.slice(at, AT_ONCE))
+
+    def runs_of(batch: pa.RecordBatch) -> pa.Table:
         made, rows = [Runs(*(np.zeros(0, int),) * 4, np.zeros(0, bool))], [np.zeros(0, int)]
         for i, (text, lists) in enumerate(zip(batch.column(3), batch.column(4))):
             runs = byte_runs(text.as_py(), k)
@@ -229,17 +241,36 @@ def earlier_windows(docs: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
         return reliable_checkpoint(marks.groupBy(*DOC).agg(F.collect_list(F.struct("start", "windows", "offsets")).alias("marks")))
 
 
+def first_of_each_text(named: DataFrame, k: int) -> DataFrame:
+    """The row with the smallest id of every text of ``k`` bytes or more, as ``doc_id``, ``text`` and its hashes.
+
+    Rows are compared by 128 bits of their text, so whole copies are settled
+    before anything else is made of them.
+    """
+    long = named.where(F.octet_length("text") >= k)
+    return long.groupBy("_text_hash", "_more").agg(
+        F.min(F.struct(F.coalesce("doc_id", F.lit(LAST)).alias("rank"), "_id_hash")).alias("first")).select("_text_hash", "_more", "first.*")
+
+
 def drop_earlier_strings(docs: DataFrame, k: int = 50, crowd: int = CROWD) -> DataFrame:
     """``row`` (the document as it came), ``kept`` (its remaining bytes), ``n_bytes``, ``n_removed`` and ``n_spans``.
 
     A byte goes if a string of ``k`` bytes over it also starts in a document
     with a smaller id; ``n_spans`` counts the runs of removed bytes.  Null texts
-    count as empty.  A null id is larger than any other; rows with equal ids
-    take nothing from each other.  Buckets of more than ``crowd`` different texts
-    are spread over tasks window by window.
+    count as empty, very long texts are read whole, other columns may have any
+    name, and an empty table gives an empty result.  A null id is larger than
+    any other; rows with equal ids take nothing from each other.  Buckets of
+    more than ``crowd`` different texts are spread over tasks window by window.
     """
-    named = docs.select(F.struct("*").alias("row"), "doc_id", "text", *row_identity(F.col("doc_id"), F.col("text")))
-    marks = earlier_windows(named, k, crowd)
+    named = docs.select(F.struct("*").alias("row"), "doc_id", "text", *row_identity(F.col("doc_id"), F.col("text")), F.xxhash64("text", F.lit(2)).alias("_more"))
+    firsts = reliable_checkpoint(first_of_each_text(named, k))
+    alone = named.select("doc_id", "text", *DOC).join(firsts, DOC, "left_semi").dropDuplicates(DOC)
+    with scratch_table(alone) as texts:
+        marks = earlier_windows(texts, k, crowd)
+    # A later copy loses every window of its text.
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.octet_length("text") - (k - 1)).alias("windows"), F.lit(None).cast("array<int>").alias("offsets")))
+    known = named.join(firsts.select("_text_hash", "_more", "rank"), ["_text_hash", "_more"], "left")
+    copy = F.coalesce(F.coalesce("doc_id", F.lit(LAST)) > F.col("rank"), F.lit(False))
 
     def run(batch: pa.RecordBatch) -> pa.Table:
         made = []
@@ -251,7 +282,7 @@ def drop_earlier_strings(docs: DataFrame, k: int = 50, crowd: int = CROWD) -> Da
         kinds = {"kept": pa.binary(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64()}
         return pa.table({"row": batch.column(0), **{n: pa.array(c, t) for c, (n, t) in zip(columns, kinds.items())}})
 
-    joined = named.select("row", *DOC).join(marks, DOC, "left").select("row", "marks")
+    joined = known.join(marks, DOC, "left").select("row", F.when(copy, whole).otherwise(F.col("marks")).alias("marks"))
     kind = joined.schema["row"].dataType.simpleString()
     return map_batches(joined, run, f"row {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
 

@@ -9,6 +9,7 @@ there, and suffix arrays over it find the windows that they share.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from contextlib import ExitStack
 
 import numpy as np
 import pyarrow as pa
@@ -228,11 +229,14 @@ def earlier_windows(docs: DataFrame, k: int, crowd: int = CROWD) -> DataFrame:
     lose the whole run (``offsets`` is null), and that one loses the windows
     that another run of its bucket has from a smaller id still.
     """
-    with scratch_table(_shared_runs(docs, k)) as runs:
-        texts = runs.groupBy("bucket", "digest").agg(F.min("rank").alias("low"), *(F.first(c).alias(c) for c in (*DOC, "start", "windows")))
-        judged = reliable_checkpoint(texts)
+    with ExitStack() as stack:
+        def kept(table: DataFrame) -> DataFrame:
+            return stack.enter_context(scratch_table(table))
+
+        runs = kept(_shared_runs(docs, k))
+        judged = kept(runs.groupBy("bucket", "digest").agg(F.min("rank").alias("low"), *(F.first(c).alias(c) for c in (*DOC, "start", "windows"))))
         crowds = judged.groupBy("bucket").agg(F.count("*").alias("texts")).where("texts > 1")
-        packed = reliable_checkpoint(_texts_of_runs(docs, judged.join(crowds, "bucket"), k))
+        packed = kept(_texts_of_runs(docs, judged.join(crowds, "bucket"), k))
         partly = _earlier_within_buckets(packed.where(F.col("texts") <= crowd), k).union(
             _earlier_by_name(packed.where(F.col("texts") > crowd), k))
         known = judged.select("bucket", "digest", "low").join(partly, ["bucket", "digest"], "left")

@@ -41,6 +41,7 @@ class Scd2Spec:
 
 DEVICE_SPEC = Scd2Spec("imei", "device_sk", ("tac", "brand", "model", "os", "is_smartphone"))
 CELL_SITE_SPEC = Scd2Spec("cell_id", "cell_id", ("city", "site_name", "latitude", "longitude"))
+AGENT_SPEC = Scd2Spec("agent_id", "record_sk", ("name", "department", "city", "status"))
 USER_SPEC = Scd2Spec(
     natural_key="msisdn",
     source_key="user_sk",

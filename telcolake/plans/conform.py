@@ -31,6 +31,7 @@ from telcolake.functions.tariffs import (
 )
 from telcolake.operators.numbering import number_within
 from telcolake.operators.payload import payload_digest
+from telcolake.operators.scd2 import AGENT_SPEC, OPEN_END, scd2_versions
 from telcolake.operators.spine import stack
 from telcolake.plans import dims, gold, silver
 from telcolake.sources.schemas import FEED_FOLDER
@@ -279,27 +280,36 @@ def dim_customer(spark: SparkSession, base: str, as_of: str = "2026-03-31") -> D
                               read_feed(spark, base, "data_sessions"), as_of)
 
 
-def dim_agent(spark: SparkSession, base: str) -> DataFrame:
-    """Support agents seen in resolutions, with first and last activity and a hashed key.
-
-    The feed carries no agent attributes beyond the id, so each agent has one
-    open version starting on the first day it resolved a ticket.
-    """
-    res = read_feed(spark, base, "support_events").where(
-        (F.col("event_type") == "ticket_resolved") & F.col("agent_id").isNotNull()
-    )
+def agent_activity(support: DataFrame) -> DataFrame:
+    """First and last resolution day, first landing day and number of resolutions per agent, redeliveries once."""
+    res = support.where((F.col("event_type") == "ticket_resolved") & F.col("agent_id").isNotNull())
     once = res.select("agent_id", event_day().alias("day"), "landed_at", *payload_digest(res)).groupBy(
         "agent_id", "day", "_low", "_high").agg(F.min("landed_at").alias("landed_at"))
-    agg = once.groupBy("agent_id").agg(
+    return once.groupBy("agent_id").agg(
         F.min("day").alias("first_resolution_date"),
         F.max("day").alias("last_resolution_date"),
         F.count(F.lit(1)).alias("resolutions"),
-        F.min(F.to_date("landed_at")).alias("effective_from"),
+        F.min(F.to_date("landed_at")).alias("first_seen"),
     )
-    return agg.select(
-        F.md5(F.col("agent_id")).alias("agent_sk"), "agent_id", "first_resolution_date", "last_resolution_date",
-        "resolutions", "effective_from", F.lit("9999-12-31").cast("date").alias("effective_to"),
-        F.lit(True).alias("is_current"),
+
+
+def dim_agent(spark: SparkSession, base: str) -> DataFrame:
+    """Support agents with the history of their master data, and what they have resolved.
+
+    A version opens where an agent's name, department, city or status changes;
+    a snapshot that leaves an agent out changes nothing.  An agent without
+    master data has one open version from the day it was first seen.
+    """
+    snapshots = read_feed(spark, base, "agent_snapshots")
+    last = snapshots.groupBy("snapshot_date", "agent_id").agg(F.max_by(F.struct("record_sk", *AGENT_SPEC.tracked), "record_sk").alias("r"))
+    versions = scd2_versions(last.select("snapshot_date", "agent_id", "r.*"), AGENT_SPEC).select(
+        "agent_id", *AGENT_SPEC.tracked, "effective_from", "effective_to", "is_current")
+    known = versions.join(agent_activity(read_feed(spark, base, "support_events")), "agent_id", "full")
+    start = F.coalesce("effective_from", "first_seen")
+    return known.select(
+        F.md5(F.concat_ws("|", "agent_id", start.cast("string"))).alias("agent_sk"), "agent_id", *AGENT_SPEC.tracked,
+        "first_resolution_date", "last_resolution_date", F.coalesce("resolutions", F.lit(0)).alias("resolutions"), start.alias("effective_from"),
+        F.coalesce("effective_to", F.lit(OPEN_END).cast("date")).alias("effective_to"), F.coalesce("is_current", F.lit(True)).alias("is_current"),
     )
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from telcolake.functions.core import cents, event_day, money_sum, phone_token
 from telcolake.operators.scd2 import scd2_versions
 from telcolake.operators.spine import stack
-from telcolake.plans import gold, silver
+from telcolake.plans import dims, gold, silver
 from telcolake.sources.tables import read_feed
 
 
@@ -443,3 +443,44 @@ def revenue_by_weekday(spark: SparkSession, base: str) -> DataFrame:
 def recharge_customers(spark: SparkSession, base: str) -> DataFrame:
     """Distinct recharging customers per day and payment method."""
     return recharge_customers_daily(silver.valid(spark, base, "silver_recharges"))
+
+
+#: Declared relationships: name, kind, and the table and key of both sides.
+RELATIONSHIPS = [
+    ("customer_to_fraud", "one_to_many", "customer_360", "phone_number", "fraud_monitoring", "customer_id"),
+    ("city_to_customer", "one_to_many", "customer_360", "city", "network_performance", "city"),
+    ("date_to_daily_revenue", "one_to_one", "dim_date", "date", "daily_revenue", "date"),
+    ("date_to_payments", "one_to_many", "dim_date", "date", "payment_analytics", "payment_date"),
+    ("date_to_recharges", "one_to_many", "dim_date", "date", "recharge_analytics", "recharge_date"),
+    ("date_to_roaming", "one_to_many", "dim_date", "date", "roaming_analytics", "roaming_date"),
+    ("date_to_support", "one_to_one", "dim_date", "date", "support_analytics", "support_date"),
+    ("date_to_network", "one_to_many", "dim_date", "date", "network_performance", "performance_date"),
+    ("date_to_usage", "one_to_many", "dim_date", "date", "customer_usage_daily", "date"),
+    ("date_to_fraud", "one_to_many", "dim_date", "date", "fraud_monitoring", "fraud_date"),
+]
+
+
+def relationship_frame(left: DataFrame, left_key: str, right: DataFrame, right_key: str, declared: str) -> DataFrame:
+    """How the rows of two tables meet over their keys, from row counts per key, so that no pair is built."""
+    sides = [t.groupBy(F.col(k).alias("key")).agg(F.count(F.lit(1)).alias(n)) for t, k, n in ((left, left_key, "l"), (right, right_key, "r"))]
+    most = {n: F.coalesce(F.max(F.when(F.col("key").isNotNull(), F.col(n))), F.lit(0)) for n in "lr"}
+
+    def rows(value: Column, where: Column | None = None) -> Column:
+        return F.coalesce(F.sum(value if where is None else F.when(where, value)), F.lit(0)).cast("long")
+
+    return sides[0].join(sides[1], "key", "full").agg(
+        rows(F.col("l")).alias("left_rows"), rows(F.col("r")).alias("right_rows"),
+        rows(F.col("l"), F.col("r").isNull()).alias("left_unmatched"), rows(F.col("r"), F.col("l").isNull()).alias("right_unmatched"),
+        rows(F.col("l") * F.col("r")).alias("joined_rows"),
+        ((most["l"] <= 1) & ((most["r"] <= 1) | F.lit(declared != "one_to_one"))).alias("holds"),
+    )
+
+
+def relationship_audit(spark: SparkSession, base: str) -> DataFrame:
+    """Whether each declared relationship between Gold tables holds, and how many rows a join over it gives."""
+    tables = {name: mart(spark, base) for name, mart in MARTS.items()} | {"dim_date": dims.dim_date_frame(spark)}
+    return stack([
+        relationship_frame(tables[left], left_key, tables[right], right_key, declared).select(
+            F.lit(name).alias("relationship"), F.lit(declared).alias("declared_type"), "*")
+        for name, declared, left, left_key, right, right_key in RELATIONSHIPS
+    ])

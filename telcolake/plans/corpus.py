@@ -2,23 +2,20 @@
 
 Documents are generated from tables with fixed templates, and their ids come
 from their grain, so a rerun gives the same rows.  Chunking is array slicing
-on whole texts; vectors use feature hashing on the JVM; exact nearest
-neighbours compare blocks of vectors with a matrix product, so no row-level
-pair is ever materialised.
+on whole texts; vectors use feature hashing on the JVM.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
-import numpy as np
-import pandas as pd
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from telcolake.functions.core import customer_id, event_time, risk_band
+from telcolake.operators.nearest import nearest_in_group
 from telcolake.operators.spine import stack
 from telcolake.plans import conform, gold, incidents, silver, star
 from telcolake.sources.schemas import CUSTOMER_FEEDS, EVENT_FEEDS
@@ -108,56 +105,10 @@ def usable_vectors(emb: DataFrame) -> DataFrame:
     )
 
 
-def _block_top_k(k: int):
-    def run(qs: pd.DataFrame, cs: pd.DataFrame) -> pd.DataFrame:
-        if qs.empty or cs.empty:
-            return pd.DataFrame({"query_id": [], "neighbor_id": [], "similarity": []})
-        q = np.vstack(qs["v"].to_numpy())
-        c = np.vstack(cs["v_c"].to_numpy())
-        sims = q @ c.T
-        qid = qs["vec_id"].to_numpy()
-        cid = cs["vec_id_c"].to_numpy()
-        sims[qid[:, None] == cid[None, :]] = -np.inf
-        # Columns in id order, so a stable sort breaks equal similarities by the smaller id.
-        order_ids = np.argsort(cid, kind="stable")
-        sims = sims[:, order_ids]
-        cid = cid[order_ids]
-        take = min(k, sims.shape[1])
-        idx = np.argsort(-sims, axis=1, kind="stable")[:, :take]
-        best = np.take_along_axis(sims, idx, axis=1)
-        keep = np.isfinite(best)
-        out_q = np.broadcast_to(qid[:, None], idx.shape)[keep]
-        out_c = cid[idx][keep]
-        out_s = best[keep]
-        return pd.DataFrame({"query_id": out_q, "neighbor_id": out_c, "similarity": out_s})
-
-    return run
-
-
-def filtered_top_k_frame(emb: DataFrame, k: int = 10, block: int = 1024) -> DataFrame:
-    """For each usable vector, the k most similar other vectors with the same label (cosine).
-
-    Each label is cut into blocks of at most ``block`` vectors; every pair of
-    blocks meets in one task, which keeps its k best per query, and a final
-    ranking merges the per-block winners.  Exact, and no task holds more than
-    two blocks.
-    """
-    u = usable_vectors(emb).withColumn("_lbl", F.coalesce(F.col("label").cast("string"), F.lit("\u0000null")))
-    sizes = u.groupBy("_lbl").agg(F.count(F.lit(1)).alias("_n"))
-    tagged = u.join(sizes, "_lbl").withColumn("_nb", F.greatest(F.lit(1), F.ceil(F.col("_n") / block)).cast("int"))
-    tagged = tagged.withColumn("_blk", F.pmod(F.xxhash64("vec_id"), F.col("_nb")).cast("int"))
-    everyone = F.explode(F.sequence(F.lit(0), F.col("_nb") - 1))
-    qside = tagged.select("_lbl", F.col("_blk").alias("_qb"), everyone.alias("_cb"), "vec_id", "v")
-    cside = tagged.select(F.col("_lbl").alias("_clbl"), everyone.alias("_cqb"), F.col("_blk").alias("_ccb"),
-                          F.col("vec_id").alias("vec_id_c"), F.col("v").alias("v_c"))
-    keys = ["_lbl", "_qb", "_cb"]
-    partial_top = qside.groupBy(*keys).cogroup(cside.groupBy("_clbl", "_cqb", "_ccb")).applyInPandas(
-        _block_top_k(k), "query_id long, neighbor_id long, similarity double"
-    )
-    # At most k * blocks rows per query survive to this ranking.
-    w = Window.partitionBy("query_id").orderBy(F.desc("similarity"), F.asc("neighbor_id"))
-    ranked = partial_top.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= k)
-    return ranked.select("query_id", "rank", "neighbor_id", "similarity")
+def filtered_top_k_frame(emb: DataFrame, k: int = 10, **sizes: int) -> DataFrame:
+    """For each usable vector, the k most similar other vectors with the same label (cosine); see ``nearest_in_group`` for ``sizes``."""
+    group = F.coalesce(F.concat(F.lit("="), F.col("label").cast("string")), F.lit("no label"))
+    return nearest_in_group(usable_vectors(emb).select("vec_id", group.alias("grp"), "v"), k, **sizes)
 
 
 def filtered_top_k(spark: SparkSession, base: str) -> DataFrame:

@@ -118,6 +118,39 @@ def load_dimensions(spark: SparkSession, base: str, root: str | None = None, as_
     return load_log(spark, root).select(*load_log(spark, root).columns[:10])
 
 
+def create_namespace(spark: SparkSession, name: str, root: str) -> None:
+    """Create the catalog namespace ``name`` under ``root``, unless it exists."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{name}` LOCATION '{root}/{name}'")
+
+
+def migrate_tables(spark: SparkSession, names: list[str], source: str, target: str) -> DataFrame:
+    """Copy catalog tables whole from namespace ``source`` to ``target``, replacing those of the same name, and report each.
+
+    A table that ``source`` lacks is skipped.  Rows are counted in the copy.
+    """
+    report = []
+    for name in names:
+        if not spark.catalog.tableExists(f"`{source}`.`{name}`"):
+            report.append((name, "skipped", None))
+            continue
+        spark.table(f"`{source}`.`{name}`").write.mode("overwrite").saveAsTable(f"`{target}`.`{name}`")
+        report.append((name, "migrated", spark.table(f"`{target}`.`{name}`").count()))
+    return spark.createDataFrame(report, "table_name STRING, status STRING, row_count BIGINT")
+
+
+def migrate_gold_tables(spark: SparkSession, base: str, working: str = "working", root: str | None = None) -> DataFrame:
+    """Build every Gold table in the namespace ``working``, copy each to the namespace ``gold``, and report what was copied.
+
+    Namespaces that do not exist yet are created under ``root``.
+    """
+    root, tables = root or scratch_path(spark, "namespaces"), gold_tables(spark, base)
+    for namespace in (working, "gold"):
+        create_namespace(spark, namespace, root)
+    for name, table in tables.items():
+        table.write.mode("overwrite").saveAsTable(f"`{working}`.`{name}`")
+    return migrate_tables(spark, list(tables), working, "gold")
+
+
 def copy_table(spark: SparkSession, source: str, target: str) -> int:
     """Copy the current version of a table to a new place; raises if the copy has another number of rows."""
     table = sinks.read_current(spark, source)

@@ -177,9 +177,10 @@ def network_anomaly_detection(spark: SparkSession, base: str) -> DataFrame:
 def churn_prediction(spark: SparkSession, base: str, cutoff: str = "2026-03-21") -> DataFrame:
     """Probability that a registered customer goes quiet after ``cutoff``.
 
-    Features describe the profile and activity before the cutoff; the label
-    is "no call, SMS, payment or recharge after the cutoff".  A logistic
-    regression is fitted on all customers and scores each of them.
+    Features describe the profile, calls and payments before the cutoff; the
+    label is "no call and no payment after the cutoff".  Customers are halved by
+    a hash of their number, and a logistic regression of each half scores the
+    other, so nobody is scored by a model that knows how they went on.
     """
     cut = F.lit(cutoff).cast("timestamp")
     reg = read_feed(spark, base, "crm_events").where(F.col("event_type") == "customer_registration")
@@ -195,20 +196,20 @@ def churn_prediction(spark: SparkSession, base: str, cutoff: str = "2026-03-21")
         F.max(F.when(F.col("t") < cut, F.col("t"))).alias("_last"),
         F.count_if(F.col("t") >= cut).alias("_after"),
     )
-    data = prof.join(feats, "phone_number", "left").select(
-        "phone_number", "plan_type",
+    data = reliable_checkpoint(prof.join(feats, "phone_number", "left").select(
+        "phone_number", "plan_type", F.pmod(F.crc32(F.col("phone_number").cast("binary")), F.lit(2)).alias("half"),
         F.coalesce("calls_before", F.lit(0)).cast("double").alias("calls_before"),
         F.coalesce("paid_before", F.lit(0.0)).alias("paid_before"),
         F.coalesce(F.datediff(F.to_date(cut), F.to_date("_last")), F.lit(60)).cast("double").alias("days_idle"),
         (F.coalesce("_after", F.lit(0)) == 0).cast("double").alias("label"),
-    )
+    ))
     stages = [
         StringIndexer(inputCol="plan_type", outputCol="plan_ix", handleInvalid="keep"),
         VectorAssembler(inputCols=["calls_before", "paid_before", "days_idle", "plan_ix"], outputCol="features"),
         LogisticRegression(maxIter=50),
     ]
-    model = Pipeline(stages=stages).fit(data)
-    return model.transform(data).select(
+    scored = [Pipeline(stages=stages).fit(data.where(F.col("half") != half)).transform(data.where(F.col("half") == half)) for half in (0, 1)]
+    return scored[0].unionByName(scored[1]).select(
         "phone_number", F.col("label").cast("int").alias("churned"),
         vector_to_array("probability")[1].alias("churn_probability"),
     )

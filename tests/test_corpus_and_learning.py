@@ -69,3 +69,11 @@ def test_segmentation_assigns_nearest_centre(spark, sf001):
     seg = learn.customer_segmentation(spark, sf001).collect()
     assert {r.segment for r in seg} <= {0, 1, 2, 3}
     assert all(r.distance >= 0 for r in seg)
+
+
+def test_churn_scores_rank_customers_unseen_by_their_model(spark, sf001):
+    rows = learn.churn_prediction(spark, sf001).collect()
+    assert len({r.phone_number for r in rows}) == len(rows)
+    gone, kept = ([r.churn_probability for r in rows if r.churned == c] for c in (1, 0))
+    better = np.mean([(p > q) + 0.5 * (p == q) for p in gone for q in kept])
+    assert better > 0.6

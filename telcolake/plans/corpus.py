@@ -7,8 +7,11 @@ on whole texts; vectors use feature hashing on the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from functools import reduce
 
+import numpy as np
+import pandas as pd
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -18,6 +21,7 @@ from telcolake.functions.core import customer_id, event_time, risk_band
 from telcolake.operators.nearest import nearest_in_group
 from telcolake.operators.spine import stack
 from telcolake.plans import conform, gold, incidents, silver, star
+from telcolake.session import reliable_checkpoint
 from telcolake.sources.schemas import CUSTOMER_FEEDS, EVENT_FEEDS
 from telcolake.sources.tables import read_feed
 
@@ -82,6 +86,28 @@ def vector_table_frame(chunks: DataFrame, dimension: int = 256, model: str = "ha
     )
 
 
+def encode_chunks(chunks: DataFrame, load: Callable[[], Callable[[list[str]], np.ndarray]], dimension: int, model: str) -> DataFrame:
+    """Encode chunks by an encoder of the caller's; columns as ``vector_table_frame``.
+
+    ``load`` runs once in each task and returns a function from texts to one
+    vector of ``dimension`` numbers each; it gets one Arrow batch at a time.
+    """
+
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        encode = load()
+        for rows in batches:
+            if len(rows):
+                vectors = np.asarray(encode(rows.pop("chunk_text").tolist()), np.float32)
+                if vectors.shape != (len(rows), dimension):
+                    raise ValueError(f"{model} gave vectors of shape {vectors.shape}, not {(len(rows), dimension)}")
+                yield rows.assign(vector=list(vectors))
+
+    ids = chunks.select("chunk_id", "doc_id", "chunk_index", "token_count", F.coalesce("chunk_text", F.lit("")).alias("chunk_text"))
+    made = ids.mapInPandas(run, ", ".join(f"{c} {t}" for c, t in ids.dtypes[:4]) + ", vector array<float>")
+    return made.select(F.col("chunk_id").alias("vector_id"), "doc_id", "chunk_index", F.lit(model).alias("model"),
+                       F.lit(dimension).alias("dimension"), "vector", "token_count")
+
+
 def vector_table(spark: SparkSession, base: str) -> DataFrame:
     """One hashed vector per document chunk, with model name, dimension and chunk metadata."""
     docs = read_feed(spark, base, "documents")
@@ -414,41 +440,78 @@ def _top_per_group(df: DataFrame, group: list[str], order: list[Column], k: int,
     return second.where(F.col("_r") <= k).withColumnRenamed("_r", "rank")
 
 
+#: What a document's labels multiply its relevance by: toxic, good, poor, and the greatest of all.
+TOXIC_BOOST, GOOD_BOOST, POOR_BOOST, MOST_BOOST = 0.5, 1.2, 0.8, 1.2
+
+
+def _agreement(terms: Column) -> Column:
+    """What the number of matched terms multiplies relevance by."""
+    return 1 + 0.1 * terms
+
+
+def term_weights(qterms: DataFrame, chunks: DataFrame, k1: float, b: float) -> DataFrame:
+    """BM25 ``weight`` of every queried term in every chunk that has it."""
+    postings = chunks.select("chunk_id", "doc_id", "token_count", F.explode(_terms(F.col("chunk_text"))).alias("term"))
+    tf = postings.join(qterms.select("term").distinct(), "term", "left_semi").groupBy("chunk_id", "doc_id", "token_count", "term").agg(
+        F.count(F.lit(1)).alias("tf"))
+    n, mean = chunks.agg(F.count(F.lit(1)), F.coalesce(F.avg("token_count"), F.lit(1.0))).first()
+    held = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
+    idf = F.log(1 + (F.lit(float(n)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
+    norm = k1 * (1 - b + b * F.col("token_count") / mean)
+    return tf.join(held, "term").withColumn("weight", idf * F.col("tf") * (k1 + 1) / (F.col("tf") + norm))
+
+
+def hopeful_terms(qterms: DataFrame, weights: DataFrame, quality: DataFrame, budget: int) -> DataFrame:
+    """The terms of each query without which no chunk can be taken.
+
+    A chunk weighs at most the greatest weights of the terms it matches.  The
+    chunks of each query's strongest terms are scored first.  Once those fill
+    the budget, a chunk that matches only terms too weak to reach them is out.
+    """
+    strongest = weights.groupBy("term").agg(F.max("weight").alias("most"), F.first("df").alias("df"))
+    order = Window.partitionBy("query_id").orderBy("most", "term")
+    below, above = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(1, Window.unboundedFollowing)
+    bound = F.sum("most").over(below) * _agreement(F.count(F.lit(1)).over(below)) * MOST_BOOST
+    ranked = qterms.join(strongest, "term").select("query_id", "term", bound.alias("bound"), F.coalesce(F.sum("df").over(above), F.lit(0)).alias("ahead"))
+    first = score_chunks(ranked.where(F.col("ahead") < 20), qterms, weights, quality)
+    filled = within_budget(first, budget).where(F.col("tokens_so_far") > budget).groupBy("query_id").agg(F.max("score").alias("reach"))
+    return ranked.join(filled, "query_id", "left").where(F.col("reach").isNull() | (F.col("bound") >= F.col("reach") * (1 - 1e-9)))
+
+
+def score_chunks(chosen: DataFrame, qterms: DataFrame, weights: DataFrame, quality: DataFrame) -> DataFrame:
+    """Full scores of the chunks that have one of the ``chosen`` terms of a query."""
+    pairs = chosen.select("query_id", "term").join(weights, "term").select("query_id", "chunk_id").distinct()
+    scored = pairs.join(qterms, "query_id").join(weights, ["chunk_id", "term"]).groupBy("query_id", "chunk_id", "doc_id", "token_count").agg(
+        F.sum("weight").alias("bm25"), F.count(F.lit(1)).alias("matched_terms"))
+    boost = F.coalesce("quality_boost", F.lit(1.0))
+    return scored.join(quality, "doc_id", "left").select(
+        "query_id", "chunk_id", "doc_id", "token_count", "bm25", "matched_terms", boost.alias("quality_boost"),
+        (F.col("bm25") * _agreement(F.col("matched_terms")) * boost).alias("score"))
+
+
+def within_budget(scored: DataFrame, budget: int) -> DataFrame:
+    """The best chunks per query with the tokens up to each; those beyond the ``budget``-th cannot fit, as each has a token."""
+    top = _top_per_group(scored, ["query_id"], [F.desc("score"), F.asc("chunk_id")], budget)
+    so_far = Window.partitionBy("query_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
+    return top.withColumn("tokens_so_far", F.sum("token_count").over(so_far))
+
+
 def rerank_context_frame(queries: DataFrame, chunks: DataFrame, labels: DataFrame, budget: int = 1500,
                          k1: float = 1.2, b: float = 0.75) -> DataFrame:
     """BM25 relevance of chunks to each query, boosted by matched-term evidence and document quality.
 
-    Every shared term counts; common ones weigh little.  Per query, chunks are taken best first while their tokens fit in
-    ``budget`` (the best one always).  No chunk ranked below ``budget`` can fit,
-    since each has at least one token, so only the top ``budget`` candidates
-    are ranked and cut: an exact bound, not a sample.
+    Per query, chunks are taken best first while their tokens fit in ``budget``
+    (the best one always).  Every shared term counts, but only chunks that can
+    still be taken are scored; see ``hopeful_terms``.
     """
-    postings = chunks.select("chunk_id", "doc_id", "token_count", F.explode(_terms(F.col("chunk_text"))).alias("term"))
-    tf = postings.groupBy("chunk_id", "doc_id", "token_count", "term").agg(F.count(F.lit(1)).alias("tf"))
-    stats = chunks.agg(F.count(F.lit(1)).alias("n"), F.avg("token_count").alias("avgdl"))
-    dfreq = tf.groupBy("term").agg(F.count(F.lit(1)).alias("df"))
-    n_avg = stats.first()
-    n, avgdl = int(n_avg["n"] or 0), float(n_avg["avgdl"] or 1.0)
-    idf = F.log(F.lit(1.0) + (F.lit(float(n)) - F.col("df") + 0.5) / (F.col("df") + 0.5))
-    vocab = dfreq.select("term", idf.alias("idf"))
-    qterms = queries.select(F.col("item_id").alias("query_id"), F.explode(F.array_distinct(_terms(F.col("text"))))
-                            .alias("term"))
-    norm = F.lit(k1) * (F.lit(1.0 - b) + F.lit(b) * F.col("token_count") / F.lit(avgdl))
-    contrib = F.col("idf") * F.col("tf") * (k1 + 1) / (F.col("tf") + norm)
-    scored = qterms.join(vocab, "term").join(tf, "term").groupBy("query_id", "chunk_id", "doc_id", "token_count").agg(
-        F.sum(contrib).alias("bm25"), F.count(F.lit(1)).alias("matched_terms"))
-    quality = labels.select("doc_id", F.when(F.col("toxic") == 1, 0.5).when(F.col("quality") == 1, 1.2)
-                            .when(F.col("quality") == 0, 0.8).otherwise(1.0).alias("quality_boost"))
-    boosted = scored.join(quality, "doc_id", "left").withColumn(
-        "score", F.col("bm25") * (1 + 0.1 * F.col("matched_terms")) * F.coalesce("quality_boost", F.lit(1.0)))
-    order = [F.desc("score"), F.asc("chunk_id")]
-    top = _top_per_group(boosted.select("query_id", "chunk_id", "doc_id", "token_count", "bm25", "matched_terms",
-                                        "quality_boost", "score"), ["query_id"], order, budget)
-    w = Window.partitionBy("query_id").orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    cum = top.withColumn("tokens_so_far", F.sum("token_count").over(w))
-    return cum.where((F.col("rank") == 1) | (F.col("tokens_so_far") <= budget)).select(
+    qterms = queries.select(F.col("item_id").alias("query_id"), F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
+    quality = labels.select("doc_id", F.when(F.col("toxic") == 1, TOXIC_BOOST).when(F.col("quality") == 1, GOOD_BOOST)
+                            .when(F.col("quality") == 0, POOR_BOOST).otherwise(1.0).alias("quality_boost"))
+    weights = reliable_checkpoint(term_weights(qterms, chunks, k1, b))
+    scored = score_chunks(hopeful_terms(qterms, weights, quality, budget), qterms, weights, quality)
+    return within_budget(scored, budget).where((F.col("rank") == 1) | (F.col("tokens_so_far") <= budget)).select(
         "query_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "doc_id", "score", "bm25", "matched_terms",
-        F.coalesce("quality_boost", F.lit(1.0)).alias("quality_boost"), "token_count", "tokens_so_far")
+        "quality_boost", "token_count", "tokens_so_far")
 
 
 def rerank_context(spark: SparkSession, base: str, budget: int = 1500) -> DataFrame:

@@ -323,13 +323,12 @@ def _top(df: DataFrame, value: Column, name: Column, k: int, extra: list[Column]
 
 def top_customers(spark: SparkSession, base: str, k: int = 10) -> DataFrame:
     """The k customers with the highest revenue and the k with the highest roaming charges."""
-    c = gold.customer_360(spark, base)
-    out = []
-    for measure in ("total_revenue", "total_roaming_charges"):
-        t = _top(c, F.col(measure), F.col("phone_number"), k,
-                 [F.col("phone_number"), F.col("customer_segment"), F.col(measure).alias("value")])
-        out.append(t.select(F.lit(measure).alias("measure"), "rank", "phone_number", "customer_segment", "value"))
-    return out[0].unionByName(out[1])
+    measures = F.array(*[F.struct(F.lit(m).alias("measure"), F.col(m).cast("double").alias("value")) for m in ("total_revenue", "total_roaming_charges")])
+    values = gold.customer_360(spark, base).select("phone_number", "customer_segment", F.inline(measures))
+    best = Window.partitionBy("measure").orderBy(F.desc_nulls_last("value"), F.asc_nulls_last("phone_number"))
+    # Spark keeps the best k of each partition before it shuffles, as only ranks up to k are asked for.
+    return values.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
+        "measure", "rank", "phone_number", "customer_segment", "value")
 
 
 def top_roaming(spark: SparkSession, base: str, k: int = 5) -> DataFrame:

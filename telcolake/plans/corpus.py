@@ -461,26 +461,35 @@ def term_weights(qterms: DataFrame, chunks: DataFrame, k1: float, b: float) -> D
     return tf.join(held, "term").withColumn("weight", idf * F.col("tf") * (k1 + 1) / (F.col("tf") + norm))
 
 
-def hopeful_terms(qterms: DataFrame, weights: DataFrame, quality: DataFrame, budget: int) -> DataFrame:
-    """The terms of each query without which no chunk can be taken.
+def hopeful_chunks(qterms: DataFrame, weights: DataFrame, quality: DataFrame, budget: int) -> DataFrame:
+    """The chunks that each query can still take.
 
     A chunk weighs at most the greatest weights of the terms it matches.  The
     chunks of each query's strongest terms are scored first.  Once those fill
-    the budget, a chunk that matches only terms too weak to reach them is out.
+    the budget, a chunk that matches only terms too weak to reach them is never
+    looked up, and others go if the weak terms could not lift them that far.
     """
     strongest = weights.groupBy("term").agg(F.max("weight").alias("most"), F.first("df").alias("df"))
     order = Window.partitionBy("query_id").orderBy("most", "term")
     below, above = order.rowsBetween(Window.unboundedPreceding, 0), order.rowsBetween(1, Window.unboundedFollowing)
     bound = F.sum("most").over(below) * _agreement(F.count(F.lit(1)).over(below)) * MOST_BOOST
-    ranked = qterms.join(strongest, "term").select("query_id", "term", bound.alias("bound"), F.coalesce(F.sum("df").over(above), F.lit(0)).alias("ahead"))
-    first = score_chunks(ranked.where(F.col("ahead") < 20), qterms, weights, quality)
+    ranked = qterms.join(strongest, "term").select("query_id", "term", "most", bound.alias("bound"), F.coalesce(F.sum("df").over(above), F.lit(0)).alias("ahead"))
+    first = ranked.where(F.col("ahead") < 20).join(weights, "term").select("query_id", "chunk_id").distinct()
+    first = score_chunks(first, qterms, weights, quality)
     filled = within_budget(first, budget).where(F.col("tokens_so_far") > budget).groupBy("query_id").agg(F.max("score").alias("reach"))
-    return ranked.join(filled, "query_id", "left").where(F.col("reach").isNull() | (F.col("bound") >= F.col("reach") * (1 - 1e-9)))
-
-
-def score_chunks(chosen: DataFrame, qterms: DataFrame, weights: DataFrame, quality: DataFrame) -> DataFrame:
-    """Full scores of the chunks that have one of the ``chosen`` terms of a query."""
-    pairs = chosen.select("query_id", "term").join(weights, "term").select("query_id", "chunk_id").distinct()
+    reach = F.coalesce("reach", F.lit(0.0)) * (1 - 1e-9)  # less what rounding may add
+    weak, each = F.col("bound") < F.col("reach"), Window.partitionBy("query_id")
+    terms = ranked.join(filled, "query_id", "left").withColumn("reach", reach).select(
+        "query_id", "term", "reach", weak.alias("weak"), F.coalesce(F.sum(F.when(weak, F.col("most"))).over(each), F.lit(0.0)).alias("rest"),
+        F.count(F.when(weak, 1)).over(each).alias("rest_terms"))
+    found = terms.where(~F.col("weak")).join(weights, "term").groupBy("query_id", "chunk_id", "reach", "rest", "rest_terms").agg(
+        F.sum("weight").alias("weight"), F.count(F.lit(1)).alias("terms"))
+    most = (F.col("weight") + F.col("rest")) * _agreement(F.col("terms") + F.col("rest_terms")) * MOST_BOOST
+    return found.where(most >= F.col("reach")).select("query_id", "chunk_id")
+
+
+def score_chunks(pairs: DataFrame, qterms: DataFrame, weights: DataFrame, quality: DataFrame) -> DataFrame:
+    """Full scores of the given ``pairs`` of a query and a chunk."""
     scored = pairs.join(qterms, "query_id").join(weights, ["chunk_id", "term"]).groupBy("query_id", "chunk_id", "doc_id", "token_count").agg(
         F.sum("weight").alias("bm25"), F.count(F.lit(1)).alias("matched_terms"))
     boost = F.coalesce("quality_boost", F.lit(1.0))
@@ -502,13 +511,13 @@ def rerank_context_frame(queries: DataFrame, chunks: DataFrame, labels: DataFram
 
     Per query, chunks are taken best first while their tokens fit in ``budget``
     (the best one always).  Every shared term counts, but only chunks that can
-    still be taken are scored; see ``hopeful_terms``.
+    still be taken are scored; see ``hopeful_chunks``.
     """
     qterms = queries.select(F.col("item_id").alias("query_id"), F.explode(F.array_distinct(_terms(F.col("text")))).alias("term"))
     quality = labels.select("doc_id", F.when(F.col("toxic") == 1, TOXIC_BOOST).when(F.col("quality") == 1, GOOD_BOOST)
                             .when(F.col("quality") == 0, POOR_BOOST).otherwise(1.0).alias("quality_boost"))
     weights = reliable_checkpoint(term_weights(qterms, chunks, k1, b))
-    scored = score_chunks(hopeful_terms(qterms, weights, quality, budget), qterms, weights, quality)
+    scored = score_chunks(hopeful_chunks(qterms, weights, quality, budget), qterms, weights, quality)
     return within_budget(scored, budget).where((F.col("rank") == 1) | (F.col("tokens_so_far") <= budget)).select(
         "query_id", F.col("rank").cast("int").alias("rank"), "chunk_id", "doc_id", "score", "bm25", "matched_terms",
         "quality_boost", "token_count", "tokens_so_far")

@@ -62,9 +62,9 @@ def test_hopeless_chunks_are_not_scored(spark):
     qterms = queries.selectExpr("item_id AS query_id", "explode(split(text, ' ')) AS term")
     weights = corpus.term_weights(qterms, chunks, 1.2, 0.75).cache()
     quality = labels.selectExpr("doc_id", "1.0D AS quality_boost")
-    every = corpus.score_chunks(qterms, qterms, weights, quality).count()
-    some = corpus.score_chunks(corpus.hopeful_terms(qterms, weights, quality, 60), qterms, weights, quality).count()
-    assert 0 < some < 0.8 * every
+    every = qterms.join(weights, "term").select("query_id", "chunk_id").distinct().count()
+    some = corpus.hopeful_chunks(qterms, weights, quality, 60).count()
+    assert 0 < some < every / 2
 
 
 def test_an_encoder_loads_once_per_task(spark):

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
+import time
+
 import numpy as np
+from pyspark.sql import functions as F
 
 from telcolake.plans import corpus, learn, metrics
 
@@ -77,3 +80,12 @@ def test_churn_scores_rank_customers_unseen_by_their_model(spark, sf001):
     gone, kept = ([r.churn_probability for r in rows if r.churned == c] for c in (1, 0))
     better = np.mean([(p > q) + 0.5 * (p == q) for p in gone for q in kept])
     assert better > 0.6
+
+
+def test_long_vectors_are_scaled_in_one_pass(spark):
+    chunks = spark.range(20).select(F.col("id").alias("doc_id"), F.lit(0).alias("chunk_index"), F.col("id").cast("string").alias("chunk_id"),
+                                    F.lit("a b b").alias("chunk_text"), F.lit(3).alias("token_count"))
+    began = time.monotonic()
+    rows = corpus.vector_table_frame(chunks, dimension=1 << 14).select("vector").collect()
+    assert time.monotonic() - began < 30
+    assert all(np.allclose(sorted(r.vector)[-2:], [5 ** -0.5, 2 * 5 ** -0.5]) for r in rows)

@@ -8,7 +8,7 @@ there, and suffix arrays over it find the windows that they share.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack
 
 import numpy as np
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from telcolake.llm.passages import covered
 from telcolake.llm.rows import map_batches, read_table, row_identity, scratch_table, whole_groups
 from telcolake.llm.suffixes import suffix_array
-from telcolake.llm.superkmers import Runs, mix, window_runs
+from telcolake.llm.superkmers import RangeHashes, Runs, mix, window_runs
 from telcolake.session import reliable_checkpoint
 
 GRAM = 24
@@ -34,12 +34,22 @@ DOC = ["_id_hash", "_text_hash"]
 LAST = (1 << 63) - 1
 
 
+def few_at_once(fn: Callable[[pa.RecordBatch], pa.Table]) -> Callable[[pa.RecordBatch], Iterator[pa.Table]]:
+    """Apply ``fn`` to some rows of a batch at a time, so that few texts are held at once."""
+    return lambda batch: (fn(batch.slice(at, AT_ONCE)) for at in range(0, batch.num_rows, AT_ONCE))
+
+
 def byte_runs(text: bytes, k: int) -> Runs | None:
     return window_runs(SYMBOLS[np.frombuffer(text, dtype=np.uint8)], k, min(GRAM, k), inner=False)
 
 
+def upper_half(value: np.ndarray) -> np.ndarray:
+    """Enough of a 64-bit minimiser to find it again among those of one text."""
+    return (value >> 32).astype(np.int32)
+
+
 def shared_minimisers(docs: DataFrame, k: int) -> DataFrame:
-    """``_text_hash`` and ``minimisers`` (packed 64-bit values): those of each text that another text has too.
+    """``_text_hash`` and ``minimisers`` (the upper 32 bits of each): those of each text that another text has too.
 
     Minimisers travel packed, by ranges of their value, which grow in number
     with the text and so stay small.  Within a batch equal
@@ -91,33 +101,23 @@ def shared_minimisers(docs: DataFrame, k: int) -> DataFrame:
         twice = np.append(same, False)[: len(value)] | np.append(False, same)[: len(value)]
         known = joined(True)
         owner, value = np.append(owner[twice], known[0]), np.append(value[twice], known[1])
-        order = np.argsort(owner, kind="stable")
-        owner, value = owner[order], value[order]
-        cuts = np.flatnonzero(np.append(True, owner[1:] != owner[:-1])) if len(owner) else np.zeros(0, int)
-        return pa.table({
-            "_text_hash": owner[cuts],
-            "minimisers": pa.array([value[a:b].tobytes() for a, b in zip(cuts, np.append(cuts[1:], len(owner)))], pa.binary()),
-        })
+        return pa.table({"_text_hash": owner, "minimiser": upper_half(value)})
 
     sent = map_batches(docs.select(F.col("text").cast("binary"), "_text_hash"), send, "part int, known boolean, owners binary, values binary")
-    found = sent.groupBy("part").applyInArrow(meet, "_text_hash long, minimisers binary")
-    return found.groupBy("_text_hash").agg(F.collect_list("minimisers").alias("minimisers"))
+    found = sent.groupBy("part").applyInArrow(meet, "_text_hash long, minimiser int")
+    return found.groupBy("_text_hash").agg(F.collect_list("minimiser").alias("minimisers"))
 
 
 def _shared_runs(docs: DataFrame, k: int) -> DataFrame:
     """The runs of windows whose minimiser is shared."""
 
-    def run(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-        for at in range(0, batch.num_rows, AT_ONCE):
-            yield runs_of(batch.slice(at, AT_ONCE))
-
-    def runs_of(batch: pa.RecordBatch) -> pa.Table:
+    def run(batch: pa.RecordBatch) -> pa.Table:
         made, rows = [Runs(*(np.zeros(0, int),) * 4, np.zeros(0, bool))], [np.zeros(0, int)]
-        for i, (text, lists) in enumerate(zip(batch.column(3), batch.column(4))):
+        for i, (text, minimisers) in enumerate(zip(batch.column(3), batch.column(4))):
             runs = byte_runs(text.as_py(), k)
-            wanted = np.sort(np.frombuffer(b"".join(lists.as_py()), dtype=np.int64))
-            at = np.minimum(np.searchsorted(wanted, runs.bucket), len(wanted) - 1)
-            kept = wanted[at] == runs.bucket
+            wanted, own = np.sort(minimisers.values.to_numpy()), upper_half(runs.bucket)
+            at = np.minimum(np.searchsorted(wanted, own), len(wanted) - 1)
+            kept = wanted[at] == own
             made.append(Runs(*(c[kept] for c in runs)))
             rows.append(np.full(len(made[-1].start), i))
         flat, owner = Runs(*(np.concatenate(c) for c in zip(*made))), pa.array(np.concatenate(rows))
@@ -130,7 +130,7 @@ def _shared_runs(docs: DataFrame, k: int) -> DataFrame:
         shared_minimisers(docs, k), "_text_hash"
     )
     return map_batches(
-        texts.where(F.length("text") >= k).select(*DOC, "rank", "text", "minimisers"), run,
+        texts.where(F.length("text") >= k).select(*DOC, "rank", "text", "minimisers"), few_at_once(run),
         "_id_hash long, _text_hash long, rank long, start int, windows int, bucket long, digest long",
     )
 
@@ -154,15 +154,61 @@ def equal_windows(texts: list[bytes], k: int) -> tuple[np.ndarray, np.ndarray, n
     return text, order - (ends - sizes)[text], number
 
 
+def repeated_windows(texts: list[bytes], low: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Text, offset and hash of the windows that texts with different ``low`` may share, in order.
+
+    Windows are compared by their hash, so a few more may be among them but none is missing.
+    """
+    windows = np.array([len(t) - k + 1 for t in texts])
+    text = np.repeat(np.arange(len(texts)), windows)
+    place = np.arange(len(text)) + text * (k - 1)
+    name = RangeHashes(SYMBOLS[np.frombuffer(b"".join(texts), dtype=np.uint8)]).every(k)[place]
+    order = np.argsort(name)
+    sorted_names, owner = name[order], low[text[order]]
+    begins = np.flatnonzero(np.append(True, sorted_names[1:] != sorted_names[:-1]))
+    mixed = np.minimum.reduceat(owner, begins) < np.maximum.reduceat(owner, begins)
+    kept = np.sort(order[np.repeat(mixed, np.diff(np.append(begins, len(name))))])
+    return text[kept], kept - (np.cumsum(windows) - windows)[text[kept]], name[kept]
+
+
+def window_numbers(stretches: list[bytes], name: np.ndarray, k: int) -> np.ndarray:
+    """A number for every window of different stretches, one after the other, that equal windows share.
+
+    ``name`` holds their hashes.  Only stretches that may share a window with another are sorted.
+    """
+    windows = np.array([len(s) - k + 1 for s in stretches])
+    begins, number = np.cumsum(windows) - windows, np.arange(len(name))
+    _, which, times = np.unique(name, return_inverse=True, return_counts=True)
+    asked = np.flatnonzero(np.maximum.reduceat(times[which], begins) > 1)
+    if len(asked):
+        one, at, same = equal_windows([stretches[i] for i in asked.tolist()], k)
+        number[begins[asked[one]] + at] = same + len(name)
+    return number
+
+
 def earlier_offsets(runs: pa.Table, k: int) -> pa.Table:
-    """Offsets of windows in each run's ``text`` that a run with a smaller ``low`` has as well."""
-    low = runs["low"].to_numpy()
-    text, offset, number = equal_windows(runs["text"].to_pylist(), k)
-    begins = np.flatnonzero(np.append(True, number[1:] != number[:-1]))[: len(number)]
-    first = np.minimum.reduceat(low[text], begins) if len(number) else low[:0]
-    gone = first[number - 1] < low[text]
-    order = np.lexsort((offset[gone], text[gone]))
-    text, offset = text[gone][order], offset[gone][order]
+    """Offsets of windows in each run's ``text`` that a run with a smaller ``low`` has as well.
+
+    Only stretches of windows that may be shared are compared, and each different stretch once.
+    """
+    low, texts = runs["low"].to_numpy(), runs["text"].to_pylist()
+    text, offset, name = repeated_windows(texts, low, k)
+    if not len(text):
+        return runs.select(["bucket", "digest"]).slice(0, 0).append_column("offsets", pa.array([], pa.list_(pa.int32())))
+    begins = np.flatnonzero((np.diff(text, prepend=-1) != 0) | (np.diff(offset, prepend=-1) != 1))
+    sizes = np.diff(np.append(begins, len(text)))
+    known: dict[bytes, int] = {}
+    stretch = np.array([known.setdefault(texts[t][o : o + n + k - 1], len(known)) for t, o, n in
+                        zip(text[begins].tolist(), offset[begins].tolist(), sizes.tolist())])
+    _, first = np.unique(stretch, return_index=True)
+    inside = np.arange(len(text)) - np.repeat(begins, sizes)
+    starts = np.cumsum(sizes[first]) - sizes[first]
+    places = np.arange(sizes[first].sum()) + np.repeat(begins[first] - starts, sizes[first])
+    number = window_numbers(list(known), name[places], k)[np.repeat(starts[stretch], sizes) + inside]
+    least = np.full(number.max() + 1, LAST)
+    np.minimum.at(least, number, low[text])
+    gone = least[number] < low[text]
+    text, offset = text[gone], offset[gone]
     cuts = np.flatnonzero(np.append(True, text[1:] != text[:-1]))[: len(text)]
     lists = pa.ListArray.from_arrays(pa.array(np.append(cuts, len(text)), pa.int32()), pa.array(offset, pa.int32()))
     found = runs.select(["bucket", "digest"]).take(pa.array(text[cuts]))
@@ -182,7 +228,7 @@ def _texts_of_runs(docs: DataFrame, asked: DataFrame, k: int) -> DataFrame:
     lists = asked.groupBy(*DOC).agg(F.collect_list(F.struct("start", "windows", "bucket", "digest", "low", "texts")).alias("asked"))
     # Repeated rows hold the same text, so one of them is enough.
     texts = docs.select(*DOC, F.col("text").cast("binary").alias("text")).join(lists, DOC).dropDuplicates(DOC).select("text", "asked")
-    return map_batches(texts, run, "bucket long, digest long, low long, texts long, text binary")
+    return map_batches(texts, few_at_once(run), "bucket long, digest long, low long, texts long, text binary")
 
 
 def _earlier_within_buckets(packed: DataFrame, k: int) -> DataFrame:
@@ -288,7 +334,7 @@ def drop_earlier_strings(docs: DataFrame, k: int = 50, crowd: int = CROWD) -> Da
 
     joined = known.join(marks, DOC, "left").select("row", F.when(copy, whole).otherwise(F.col("marks")).alias("marks"))
     kind = joined.schema["row"].dataType.simpleString()
-    return map_batches(joined, run, f"row {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
+    return map_batches(joined, few_at_once(run), f"row {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
 
 
 def document_strings(spark: SparkSession, base: str) -> DataFrame:

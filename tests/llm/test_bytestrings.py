@@ -5,7 +5,11 @@ from __future__ import annotations
 import hashlib
 import random
 
-from telcolake.llm.bytestrings import document_strings, drop_earlier_strings
+import numpy as np
+import pyarrow as pa
+
+from telcolake.llm import bytestrings
+from telcolake.llm.bytestrings import document_strings, drop_earlier_strings, earlier_offsets
 from telcolake.llm.suffixes import suffix_array
 
 
@@ -56,3 +60,17 @@ def test_digest_of_whole_table(spark, sf0001):
             for (i, t), (kept, removed, spans) in zip(rows, plain(rows, 50))}
     got = {r.doc_id: (r.n_bytes, r.n_removed, r.n_spans, r.kept_sha256) for r in document_strings(spark, sf0001).collect()}
     assert got == want
+
+
+def test_only_shared_stretches_are_sorted(monkeypatch):
+    rng = random.Random(3)
+    same = "".join(rng.choices("abcdef", k=60))
+    texts = [("".join(rng.choices("uvwxyz", k=n)) + same[a:b] + "".join(rng.choices("uvwxyz", k=400))).encode()
+             for n, a, b in ((20, 0, 60), (30, 2, 60), (9, 0, 57), (200, 0, 9))]
+    sorted_bytes, plain_windows = [], bytestrings.equal_windows
+    monkeypatch.setattr(bytestrings, "equal_windows", lambda t, k: sorted_bytes.append(sum(map(len, t))) or plain_windows(t, k))
+    found = earlier_offsets(pa.table({"bucket": [1] * 4, "digest": [0, 1, 2, 3], "low": [5, 7, 6, 1], "text": pa.array(texts, pa.binary())}), 50)
+    whole = np.array([5, 7, 6, 1])
+    want = {i: [o for o in range(len(t) - 49) if any(t[o : o + 50] in u for u, low in zip(texts, whole) if low < whole[i])] for i, t in enumerate(texts)}
+    assert {r["digest"]: r["offsets"] for r in found.to_pylist()} == {i: o for i, o in want.items() if o}
+    assert 0 < sum(sorted_bytes) <= 3 * 60

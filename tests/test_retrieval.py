@@ -8,6 +8,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from telcolake.plans import corpus
 
@@ -67,6 +68,20 @@ def test_hopeless_chunks_are_not_scored(spark):
     assert 0 < some < every / 2
 
 
+def test_chunk_texts_are_split_once(spark, tmp_path):
+    queries, chunks, *_ = made_up(spark)
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(text):
+        reads.add(1)
+        return text
+
+    queries.write.parquet(f"{tmp_path}/queries")  # so that Spark knows that they are few
+    qterms = spark.read.parquet(f"{tmp_path}/queries").selectExpr("item_id AS query_id", "explode(split(text, ' ')) AS term")
+    corpus.term_weights(qterms, chunks.withColumn("chunk_text", F.udf(counted)("chunk_text")), 1.2, 0.75).collect()
+    assert reads.value == 400
+
+
 def test_an_encoder_loads_once_per_task(spark):
     _, chunks, *_ = made_up(spark)
     loads = spark.sparkContext.accumulator(0)

@@ -317,10 +317,11 @@ def drop_earlier_strings(docs: DataFrame, k: int = 50, crowd: int = CROWD) -> Da
     alone = named.select("doc_id", "text", *DOC).join(firsts, DOC, "left_semi").dropDuplicates(DOC)
     with scratch_table(alone) as texts:
         marks = earlier_windows(texts, k, crowd)
-    # A later copy loses every window of its text.
-    whole = F.array(F.struct(F.lit(0).alias("start"), (F.octet_length("text") - (k - 1)).alias("windows"), F.lit(None).cast("array<int>").alias("offsets")))
-    known = named.join(firsts.select("_text_hash", "_more", "rank"), ["_text_hash", "_more"], "left")
-    copy = F.coalesce(F.coalesce("doc_id", F.lit(LAST)) > F.col("rank"), F.lit(False))
+    # A later copy loses every window of its text.  Copies are found by hashes, so that texts are shuffled once below.
+    whole = F.array(F.struct(F.lit(0).alias("start"), (F.col("size") - (k - 1)).alias("windows"), F.lit(None).cast("array<int>").alias("offsets")))
+    sizes = named.select("doc_id", *DOC, "_more", F.octet_length("text").alias("size"))
+    copies = sizes.join(firsts.select("_text_hash", "_more", "rank"), ["_text_hash", "_more"]).where(F.coalesce("doc_id", F.lit(LAST)) > F.col("rank"))
+    marks = marks.union(copies.select(*DOC, whole.alias("marks")).dropDuplicates(DOC))
 
     def run(batch: pa.RecordBatch) -> pa.Table:
         made = []
@@ -332,7 +333,7 @@ def drop_earlier_strings(docs: DataFrame, k: int = 50, crowd: int = CROWD) -> Da
         kinds = {"kept": pa.binary(), "n_bytes": pa.int64(), "n_removed": pa.int64(), "n_spans": pa.int64()}
         return pa.table({"row": batch.column(0), **{n: pa.array(c, t) for c, (n, t) in zip(columns, kinds.items())}})
 
-    joined = known.join(marks, DOC, "left").select("row", F.when(copy, whole).otherwise(F.col("marks")).alias("marks"))
+    joined = named.select("row", *DOC).join(marks, DOC, "left").select("row", "marks")
     kind = joined.schema["row"].dataType.simpleString()
     return map_batches(joined, few_at_once(run), f"row {kind}, kept binary, n_bytes long, n_removed long, n_spans long")
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +55,14 @@ def test_matches_brute_force(spark, documents):
     assert drop_earlier_strings(docs.limit(0)).count() == 0
 
 
+def test_texts_are_shuffled_once_at_the_end(spark, documents, capsys):
+    cut = drop_earlier_strings(documents([(i, "abc" * 30 + str(i % 3)) for i in range(9)]))
+    capsys.readouterr()
+    cut.explain("formatted")
+    sent = re.findall(r"\) Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert len(re.findall(r"\b(?:row|text)#", " ".join(sent))) == 1
+
+
 def test_digest_of_whole_table(spark, sf0001):
     rows = [(r.doc_id, r.text) for r in spark.read.parquet(f"{sf0001}/documents.parquet").collect()]
     want = {i: (len((t or "").encode()), removed, spans, hashlib.sha256(kept).hexdigest())

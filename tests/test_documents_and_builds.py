@@ -153,3 +153,10 @@ def test_metrics_by_calendar_attribute(spark, sf0001):
         name = r.date and r.date.strftime("%A")
         want[name] = want.get(name, 0) + r.total_revenue
     assert {r.day_name: round(r.revenue, 2) for r in got} == {k: round(v, 2) for k, v in want.items()}
+
+
+def test_corpus_validates_the_timeline_once(spark, sf0001, monkeypatch):
+    made, rows = [], corpus.conform.customer_timeline_rows
+    monkeypatch.setattr(corpus.conform, "customer_timeline_rows", lambda *a: made.append(a) or rows(*a))
+    corpus.doc_corpus(spark, sf0001)
+    assert len(made) == 1
